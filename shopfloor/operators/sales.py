@@ -176,8 +176,8 @@ def customer_months(valued: DataFrame, as_written: bool = False,
     1 by default.  With ``as_written=True`` it reproduces a join of each order to
     every completed order of the same customer in earlier months: the weight is
     the greater of 1 and ``k``, where ``k`` counts that customer's completed orders
-    in strictly earlier months, leaving out ``excluded_order_id`` on both sides
-    (its own weight is 1).  ``k`` is a running sum over the customer's months, so
+    in strictly earlier months; ``excluded_order_id`` is never joined, so its own
+    weight is 1 and it retains nobody, though it still counts as an earlier order.  ``k`` is a running sum over the customer's months, so
     no order-by-order join is ever made.
     """
     excluded = (F.col("order_id") == F.lit(excluded_order_id)) if (
@@ -203,7 +203,7 @@ def customer_months(valued: DataFrame, as_written: bool = False,
     )
     by_customer = Window.partitionBy("customer_id")
     earlier_months = by_customer.orderBy("month_idx").rangeBetween(Window.unboundedPreceding, -1)
-    counted = F.when(~F.col("is_excluded"), F.col("completed_orders")).otherwise(F.lit(0))
+    counted = F.col("completed_orders")
     flagged = (
         grouped.withColumn("counted_completed", counted)
         .withColumn("month_idx", month_index("month"))

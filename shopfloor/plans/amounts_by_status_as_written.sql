@@ -18,7 +18,7 @@ vo AS (
 prev AS (
   SELECT o.order_id, count(p.order_id) AS k
   FROM vo o JOIN vo p
-    ON p.customer_id = o.customer_id AND p.order_status = 4 AND p.order_id <> 3 AND o.order_id <> 3
+    ON p.customer_id = o.customer_id AND p.order_status = 4 AND o.order_id <> 3
    AND (year(p.order_date) * 12 + month(p.order_date)) < (year(o.order_date) * 12 + month(o.order_date))
   GROUP BY o.order_id),
 w AS (SELECT vo.*, greatest(1, coalesce(prev.k, 0)) AS w FROM vo LEFT JOIN prev USING (order_id))

@@ -132,27 +132,40 @@ def rank_products(labelled: DataFrame) -> DataFrame:
     return rank_in_period(labelled, "month", "product")
 
 
-def attach_leaders(months: DataFrame, managers: DataFrame, products: DataFrame,
-                   stores: DataFrame, ties: str = "all") -> DataFrame:
+def attach_leaders(months: DataFrame, labelled: DataFrame, ties: str = "all") -> DataFrame:
     """Adds ``top_manager``, ``top_product`` and ``top_store`` to each month row.
 
     ``ties='all'`` keeps every combination of tied leaders (a month repeats);
     ``ties='first'`` keeps the smallest label by binary text order.  A dimension
     without a leader that month is NULL.
-    """
-    def leaders(ranked: DataFrame, label: str, alias: str) -> DataFrame:
-        top = ranked.where(F.col("rank") == 1).select("month", F.col(label).alias(alias))
-        if ties == "first":
-            top = top.groupBy("month").agg(F.min(alias).alias(alias))
-        elif ties != "all":
-            raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
-        return top
 
-    return (
-        months.join(leaders(managers, "manager", "top_manager"), "month", "left")
-        .join(leaders(products, "product", "top_product"), "month", "left")
-        .join(leaders(stores, "store", "top_store"), "month", "left")
+    The three monthly rankings come from one grouping-sets aggregate over the
+    labelled sales and one rank window, so the labelled sales are computed once.
+    """
+    if ties not in ("all", "first"):
+        raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
+    dims = ["manager", "product", "store"]
+    totals = (
+        labelled.groupingSets([["month", d] for d in dims], "month", *dims)
+        .agg(F.sum("amount").alias("amount"), F.grouping_id().alias("_gid"))
+    )
+    # grouping_id bit order follows (month, manager, product, store); exactly one label is set.
+    labelled_totals = totals.select(
+        "month", "amount",
+        F.when(F.col("_gid") == 3, F.lit("manager"))
+        .when(F.col("_gid") == 5, F.lit("product")).otherwise(F.lit("store")).alias("dim"),
+        F.coalesce(*[F.col(d) for d in dims]).alias("label"),
     )
+    w = Window.partitionBy("dim", "month").orderBy(F.col("amount").desc_nulls_last())
+    top = labelled_totals.withColumn("rank", F.rank().over(w)).where(F.col("rank") == 1)
+    pick = F.min if ties == "first" else F.collect_set
+    per_month = top.groupBy("month").agg(*[
+        pick(F.when(F.col("dim") == d, F.col("label"))).alias(f"top_{d}") for d in dims])
+    joined = months.join(per_month, "month", "left")
+    if ties == "all":
+        for d in dims:
+            joined = joined.withColumn(f"top_{d}", F.explode_outer(f"top_{d}"))
+    return joined
 
 
 # --------------------------------------------------------------------------- monthly figures

@@ -50,23 +50,18 @@ def year_to_date(monthly: DataFrame) -> DataFrame:
 def year_over_year(monthly: DataFrame) -> DataFrame:
     """Adds last year's figures for the same month and the two ratios.
 
-    A left self-join on ``(year - 1, month number)``: months may be missing, so
-    neither ``lag(12)`` nor date arithmetic on month ends would be right.
-    Needs ``completed_amount`` and ``ytd_amount``.  A ratio is NULL unless its
-    divisor is positive.
+    The prior month is the row with the same month number one calendar year
+    earlier, found with a range frame over the year inside each month number:
+    months may be missing, so neither ``lag(12)`` nor date arithmetic on month
+    ends would be right.  Needs ``completed_amount`` and ``ytd_amount``.  A ratio
+    is NULL unless its divisor is positive.
     """
-    prior = monthly.select(
-        (F.year("month") + 1).alias("_y"), F.month("month").alias("_m"),
-        F.col("completed_amount").alias("prior_year_amount"),
-        F.col("ytd_amount").alias("prior_ytd_amount"),
-    )
-    joined = monthly.join(
-        prior, (F.year(monthly["month"]) == prior["_y"]) & (F.month(monthly["month"]) == prior["_m"]),
-        "left",
-    ).drop("_y", "_m")
+    year_before = Window.partitionBy(F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    prior = monthly.withColumn("prior_year_amount", F.max("completed_amount").over(year_before)) \
+        .withColumn("prior_ytd_amount", F.max("ytd_amount").over(year_before))
     return (
-        joined.withColumn("yoy_ratio", F.when(F.col("prior_year_amount") > 0,
-                                              ratio2(F.col("completed_amount"), F.col("prior_year_amount"))))
+        prior.withColumn("yoy_ratio", F.when(F.col("prior_year_amount") > 0,
+                                             ratio2(F.col("completed_amount"), F.col("prior_year_amount"))))
         .withColumn("ytd_ratio", F.when(F.col("prior_ytd_amount") > 0,
                                         ratio2(F.col("ytd_amount"), F.col("prior_ytd_amount"))))
     )

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import month_end, ratio2, round_whole
-from shopfloor.operators.orders import COMPLETED, REJECTED, current_orders, distinct_lines, order_totals as _order_totals, with_line_amount
+from shopfloor.operators.orders import (
+    COMPLETED, REJECTED, current_orders, distinct_lines, with_line_amount,
+)
+from shopfloor.operators.orders import order_totals as _order_totals
 from shopfloor.operators.sales import (
-    attach_leaders, customer_months, flag_delayed, labelled_sales, lost_customer_months as _lost_customer_months,
-    monthly_figures, rank_managers, rank_products, rank_stores, rank_in_period, valued_current_orders,
+    attach_leaders, customer_months, flag_delayed, labelled_sales, monthly_figures, rank_in_period,
+    rank_managers, rank_products, rank_stores, valued_current_orders,
 )
+from shopfloor.operators.sales import lost_customer_months as _lost_customer_months
 from shopfloor.operators.trends import lost_sales_ratio, vs_trailing_average, year_over_year, year_to_date
 from shopfloor.sources.tables import Tables
 
@@ -145,8 +149,7 @@ def _leaders(spark: SparkSession, tables_dir: str, ties: str) -> DataFrame:
     labelled = _labelled(spark, tables_dir)
     months = current_orders(Tables(spark, tables_dir).store_orders) \
         .select(month_end("order_date").alias("month")).distinct()
-    return attach_leaders(months, rank_managers(labelled), rank_products(labelled),
-                          rank_stores(labelled), ties=ties)
+    return attach_leaders(months, labelled, ties=ties)
 
 
 def monthly_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,8 +181,7 @@ def monthly_sales_report(spark: SparkSession, tables_dir: str, as_written: bool
     trended = year_over_year(year_to_date(vs_trailing_average(lost_sales_ratio(monthly))))
     labelled = labelled_sales(current_orders(t.store_orders), t.order_lines, t.products, t.brands,
                               t.staffs, t.stores)
-    report = attach_leaders(trended, rank_managers(labelled), rank_products(labelled),
-                            rank_stores(labelled), ties=ties)
+    report = attach_leaders(trended, labelled, ties=ties)
     if through is not None:
         report = report.where(F.col("month") <= F.lit(through).cast("date"))
     return report.select(*REPORT_COLUMNS)

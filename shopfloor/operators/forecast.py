@@ -125,8 +125,12 @@ def run_rate_forecast(daily: DataFrame, holidays: DataFrame, before: str) -> Dat
     )
 
 
-def run_rate_backtest(daily: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The month-end forecast made on every store order day, against the month's actual total."""
+def backtest_rows(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per store order day: month-to-date completed sales, the month's total and working days.
+
+    Columns ``store, date, mtd, month_total, month_elapsed, month_remaining``.
+    Working days come from a whole-year calendar for the years of the data.
+    """
     month_start = F.trunc("date", "month")
     running = Window.partitionBy("store", month_start).orderBy("date") \
         .rowsBetween(Window.unboundedPreceding, 0)
@@ -138,7 +142,13 @@ def run_rate_backtest(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     progress = working_day_progress(
         calendar_for_years(daily.select(F.year("date").alias("year")), holidays))
-    rated = with_mtd.join(F.broadcast(progress), "date", "left")
+    return with_mtd.join(F.broadcast(progress.select("date", "month_elapsed", "month_remaining")),
+                         "date", "left")
+
+
+def run_rate_backtest(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The month-end forecast made on every store order day, against the month's actual total."""
+    rated = backtest_rows(daily, holidays)
     forecast = F.col("mtd") + run_rate("mtd", "month_remaining", "month_elapsed")
     return rated.select(
         "store", "date", forecast.alias("month_forecast"), "month_total",

@@ -104,15 +104,22 @@ def store_snapshots(daily: DataFrame, before: str) -> DataFrame:
     )
 
 
-def run_rate_forecast(daily: DataFrame, holidays: DataFrame, before: str) -> DataFrame:
+def _years(dates: DataFrame | None, fallback: DataFrame, col: str) -> DataFrame:
+    source = dates if dates is not None else fallback.select(F.col(col).alias("date"))
+    return source.select(F.year("date").alias("year")).where(F.col("year").isNotNull()).distinct()
+
+
+def run_rate_forecast(daily: DataFrame, holidays: DataFrame, before: str,
+                      dates: DataFrame | None = None) -> DataFrame:
     """Month-end and year-end forecasts per store, as of its last order day before ``before``.
 
-    Working days are counted on a whole-year calendar built for the years the
-    as-of dates fall in, so no store is dropped for lying outside a fixed range.
+    Working days are counted on a whole-year calendar built for the years of
+    ``dates`` (a cheap one-column ``date`` source such as the feed's order
+    dates; by default the daily figures themselves), so no store is dropped for
+    lying outside a fixed range.
     """
     snap = store_snapshots(daily, before)
-    progress = working_day_progress(
-        calendar_for_years(snap.select(F.year("as_of_date").alias("year")), holidays))
+    progress = working_day_progress(calendar_for_years(_years(dates, snap, "as_of_date"), holidays))
     rated = attach_progress(snap, progress, how="left")
     m_rate = run_rate("mtd", "month_remaining", "month_elapsed")
     y_rate = run_rate("ytd", "year_remaining", "year_elapsed")
@@ -125,11 +132,12 @@ def run_rate_forecast(daily: DataFrame, holidays: DataFrame, before: str) -> Dat
     )
 
 
-def backtest_rows(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+def backtest_rows(daily: DataFrame, holidays: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per store order day: month-to-date completed sales, the month's total and working days.
 
     Columns ``store, date, mtd, month_total, month_elapsed, month_remaining``.
-    Working days come from a whole-year calendar for the years of the data.
+    Working days come from a whole-year calendar for the years of ``dates``
+    (default: the daily figures' own dates).
     """
     month_start = F.trunc("date", "month")
     running = Window.partitionBy("store", month_start).orderBy("date") \
@@ -140,15 +148,14 @@ def backtest_rows(daily: DataFrame, holidays: DataFrame) -> DataFrame:
         F.sum("completed_amount").over(running).alias("mtd"),
         F.sum("completed_amount").over(whole).alias("month_total"),
     )
-    progress = working_day_progress(
-        calendar_for_years(daily.select(F.year("date").alias("year")), holidays))
+    progress = working_day_progress(calendar_for_years(_years(dates, daily, "date"), holidays))
     return with_mtd.join(F.broadcast(progress.select("date", "month_elapsed", "month_remaining")),
                          "date", "left")
 
 
-def run_rate_backtest(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+def run_rate_backtest(daily: DataFrame, holidays: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """The month-end forecast made on every store order day, against the month's actual total."""
-    rated = backtest_rows(daily, holidays)
+    rated = backtest_rows(daily, holidays, dates)
     forecast = F.col("mtd") + run_rate("mtd", "month_remaining", "month_elapsed")
     return rated.select(
         "store", "date", forecast.alias("month_forecast"), "month_total",

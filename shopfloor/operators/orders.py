@@ -22,14 +22,18 @@ COMPLETED, PENDING, PROCESSING, REJECTED = 4, 1, 2, 3
 VALID_STATUSES = (PENDING, PROCESSING, REJECTED, COMPLETED)
 
 
-def current_orders(feed: DataFrame, keep_ingested_at: bool = False) -> DataFrame:
+def current_orders(feed: DataFrame, keep_ingested_at: bool = False,
+                   columns: list[str] | None = None) -> DataFrame:
     """One row per ``order_id``: its version with the latest ``ingested_at``.
 
     Rows sharing ``order_id`` and ``ingested_at`` are identical copies, so the
     choice among them does not matter.  Implemented as ``max_by`` in a single
-    grouped aggregate (no window sort over the whole feed).
+    grouped aggregate (no window sort over the whole feed).  ``columns`` limits
+    the carried columns, so the parquet scan reads only those.
     """
-    cols = ORDER_COLUMNS + (["ingested_at"] if keep_ingested_at else [])
+    cols = list(columns) if columns is not None else list(ORDER_COLUMNS)
+    if keep_ingested_at and "ingested_at" not in cols:
+        cols.append("ingested_at")
     others = [c for c in cols if c != "order_id"]
     payload = F.struct(*[F.col(c) for c in others])
     return (
@@ -70,22 +74,23 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_amounts(lines: DataFrame) -> DataFrame:
-    """``(order_id, amount)``: the whole-unit value of each order with lines."""
+def order_product_sums(lines: DataFrame) -> DataFrame:
+    """``(order_id, product_id, line_sum)``: exact net amounts per order and product.
+
+    Partitioned by ``order_id``; both order values and product-level revenue are
+    derived from it without another shuffle of the lines.
+    """
     return (
         with_line_amount(distinct_lines(lines))
-        .groupBy("order_id")
-        .agg(round_whole(F.sum("line_amount")).alias("amount"))
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("line_amount").alias("line_sum"))
     )
 
 
-def valued_orders(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current orders with ``month`` and their whole-unit ``amount`` (NULL without lines)."""
-    return (
-        current_orders(feed)
-        .join(order_amounts(lines), "order_id", "left")
-        .withColumn("month", month_end("order_date"))
-    )
+def order_amounts(lines: DataFrame | None = None, product_sums: DataFrame | None = None) -> DataFrame:
+    """``(order_id, amount)``: the whole-unit value of each order with lines."""
+    sums = product_sums if product_sums is not None else order_product_sums(lines)
+    return sums.groupBy("order_id").agg(round_whole(F.sum("line_sum")).alias("amount"))
 
 
 def status_is(*codes: int) -> F.Column:

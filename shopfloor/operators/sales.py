@@ -20,8 +20,7 @@ from shopfloor.functions import (
     div_half_away, month_end, month_index, person_label, qualified_label, round_whole,
 )
 from shopfloor.operators.orders import (
-    COMPLETED, PENDING, PROCESSING, REJECTED, current_orders, distinct_lines, order_amounts,
-    with_line_amount,
+    COMPLETED, PENDING, PROCESSING, REJECTED, current_orders, order_amounts, order_product_sums,
 )
 
 # --------------------------------------------------------------------------- flags
@@ -65,7 +64,8 @@ def _all_rejected(status: Column) -> Column:
 
 def labelled_sales(orders: DataFrame, lines: DataFrame, products: DataFrame, brands: DataFrame,
                    staffs: DataFrame, stores: DataFrame,
-                   statuses: tuple[int, ...] = (COMPLETED,)) -> DataFrame:
+                   statuses: tuple[int, ...] = (COMPLETED,),
+                   product_sums: DataFrame | None = None) -> DataFrame:
     """Completed revenue per ``(month, manager, store, product)`` label.
 
     Labels: ``first last`` of the staff member, ``store (state)``,
@@ -74,17 +74,19 @@ def labelled_sales(orders: DataFrame, lines: DataFrame, products: DataFrame, bra
     sum of net line amounts rounded half away from zero (NULL when no line has
     all factors).  ``orders`` must be current orders.
 
-    The fact side is summed per ``(month, staff_id, store_id, product_id)`` first,
+    Starts from per-order, per-product line sums (``product_sums``, built from
+    ``lines`` when not given).  The fact side is summed per
+    ``(month, staff_id, store_id, product_id)`` first,
     then labelled through left joins to the dimensions (which Spark broadcasts
     when their measured size allows), then summed per label.
     """
+    sums = product_sums if product_sums is not None else order_product_sums(lines)
     facts = (
         orders.where(F.col("order_status").isin(*statuses))
         .select("order_id", month_end("order_date").alias("month"), "staff_id", "store_id")
-        .join(with_line_amount(distinct_lines(lines)).select("order_id", "product_id", "line_amount"),
-              "order_id", "left")
+        .join(sums, "order_id", "left")
         .groupBy("month", "staff_id", "store_id", "product_id")
-        .agg(F.sum("line_amount").alias("line_sum"))
+        .agg(F.sum("line_sum").alias("line_sum"))
     )
     product_labels = (
         products.select("product_id", "product_name", "brand_id")
@@ -171,13 +173,26 @@ def attach_leaders(months: DataFrame, labelled: DataFrame, ties: str = "all") ->
 # --------------------------------------------------------------------------- monthly figures
 
 
-def valued_current_orders(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current orders with ``month``, whole-unit ``amount`` and ``is_delayed``."""
-    return flag_delayed(
-        current_orders(feed)
-        .join(order_amounts(lines), "order_id", "left")
+VALUED_COLUMNS = ["customer_id", "order_status", "order_date", "required_date", "shipped_date"]
+
+
+def valued_current_orders(feed: DataFrame, lines: DataFrame | None = None,
+                          columns: list[str] | None = None, current: DataFrame | None = None,
+                          product_sums: DataFrame | None = None) -> DataFrame:
+    """Current orders with ``month``, whole-unit ``amount`` and ``is_delayed``.
+
+    ``columns`` limits the order columns carried (``is_delayed`` needs both
+    dates); ``current`` and ``product_sums`` let a caller share one current-order
+    aggregate and one line aggregate between several outputs of a plan.
+    """
+    orders = current if current is not None else current_orders(feed, columns=columns or VALUED_COLUMNS)
+    valued = (
+        orders.join(order_amounts(lines, product_sums), "order_id", "left")
         .withColumn("month", month_end("order_date"))
     )
+    if {"required_date", "shipped_date"} <= set(valued.columns):
+        valued = flag_delayed(valued)
+    return valued
 
 
 def customer_months(valued: DataFrame, as_written: bool = False,

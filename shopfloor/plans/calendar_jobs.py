@@ -129,9 +129,18 @@ def store_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- store sales
 
 
+DAILY_COLUMNS = ["order_date", "store_id", "order_status"]
+
+
 def _daily(t: Tables, orders: DataFrame | None = None) -> DataFrame:
-    return fc.daily_store_sales(orders if orders is not None else current_orders(t.store_orders),
-                                t.order_lines, t.stores)
+    if orders is None:
+        orders = current_orders(t.store_orders, columns=DAILY_COLUMNS)
+    return fc.daily_store_sales(orders, t.order_lines, t.stores)
+
+
+def _order_dates(t: Tables) -> DataFrame:
+    """The feed's order dates: a one-column scan that tells which years the calendar needs."""
+    return t.store_orders.select(F.col("order_date").alias("date"))
 
 
 def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +184,7 @@ def run_rate_forecast_unnormalized(spark: SparkSession, tables_dir: str,
                                    before: str = CUT_OFF) -> DataFrame:
     """Write and return month-end and year-end forecasts per store from the orders as dated."""
     t = Tables(spark, tables_dir)
-    result = fc.run_rate_forecast(_daily(t), t.holidays, before)
+    result = fc.run_rate_forecast(_daily(t), t.holidays, before, _order_dates(t))
     return replace_table(result, table_location(spark, tables_dir, "run_rate_forecast_unnormalized"))
 
 
@@ -186,11 +195,11 @@ def run_rate_forecast(spark: SparkSession, tables_dir: str, before: str = CUT_OF
     """
     t = Tables(spark, tables_dir)
     normalized = _normalized(t).select(*ORDER_COLUMNS)
-    result = fc.run_rate_forecast(_daily(t, normalized), t.holidays, before)
+    result = fc.run_rate_forecast(_daily(t, normalized), t.holidays, before, _order_dates(t))
     return replace_table(result, table_location(spark, tables_dir, "run_rate_forecast"))
 
 
 def run_rate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-end run-rate forecast made on each store order day against the actual month."""
     t = Tables(spark, tables_dir)
-    return fc.run_rate_backtest(_daily(t), t.holidays)
+    return fc.run_rate_backtest(_daily(t), t.holidays, _order_dates(t))

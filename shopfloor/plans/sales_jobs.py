@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import month_end, ratio2, round_whole
-from shopfloor.operators.orders import (
-    COMPLETED, REJECTED, current_orders, distinct_lines, with_line_amount,
-)
+from shopfloor.operators.orders import COMPLETED, REJECTED, current_orders, order_product_sums
 from shopfloor.operators.orders import order_totals as _order_totals
 from shopfloor.operators.sales import (
-    attach_leaders, customer_months, flag_delayed, labelled_sales, monthly_figures, rank_in_period,
+    VALUED_COLUMNS, attach_leaders, customer_months, flag_delayed, labelled_sales, monthly_figures,
     rank_managers, rank_products, rank_stores, valued_current_orders,
 )
 from shopfloor.operators.sales import lost_customer_months as _lost_customer_months
 from shopfloor.operators.trends import lost_sales_ratio, vs_trailing_average, year_over_year, year_to_date
 from shopfloor.sources.tables import Tables
 
+LABEL_COLUMNS = ["order_status", "order_date", "staff_id", "store_id"]
+DELAY_COLUMNS = ["order_date", "required_date", "shipped_date"]
+
 REPORT_COLUMNS = [
     "month", "completed_amount", "pending_amount", "lost_amount", "lost_ratio", "trailing_ratio",
     "ytd_amount", "prior_ytd_amount", "ytd_ratio", "prior_year_amount", "yoy_ratio",
@@ -42,8 +43,8 @@ def _monthly(spark: SparkSession, tables_dir: str, as_written: bool = False) ->
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return labelled_sales(current_orders(t.store_orders), t.order_lines, t.products, t.brands,
-                          t.staffs, t.stores)
+    return labelled_sales(current_orders(t.store_orders, columns=LABEL_COLUMNS), t.order_lines,
+                          t.products, t.brands, t.staffs, t.stores)
 
 
 # --------------------------------------------------------------------------- order level
@@ -56,13 +57,14 @@ def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delayed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current order with its month and whether it shipped after the required date."""
-    orders = flag_delayed(current_orders(Tables(spark, tables_dir).store_orders))
+    orders = flag_delayed(current_orders(Tables(spark, tables_dir).store_orders, columns=DELAY_COLUMNS))
     return orders.select("order_id", month_end("order_date").alias("month"), "is_delayed")
 
 
 def lost_customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and month: order count and whether every order was rejected."""
-    return _lost_customer_months(current_orders(Tables(spark, tables_dir).store_orders))
+    feed = Tables(spark, tables_dir).store_orders
+    return _lost_customer_months(current_orders(feed, columns=["customer_id", "order_status", "order_date"]))
 
 
 # --------------------------------------------------------------------------- monthly figures
@@ -147,7 +149,7 @@ def product_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _leaders(spark: SparkSession, tables_dir: str, ties: str) -> DataFrame:
     labelled = _labelled(spark, tables_dir)
-    months = current_orders(Tables(spark, tables_dir).store_orders) \
+    months = current_orders(Tables(spark, tables_dir).store_orders, columns=["order_date"]) \
         .select(month_end("order_date").alias("month")).distinct()
     return attach_leaders(months, labelled, ties=ties)
 
@@ -177,10 +179,13 @@ def monthly_sales_report(spark: SparkSession, tables_dir: str, as_written: bool
     original retention join (see :func:`shopfloor.operators.sales.customer_months`).
     """
     t = Tables(spark, tables_dir)
-    monthly = _monthly(spark, tables_dir, as_written=as_written)
+    # One current-order aggregate and one line aggregate feed both halves of the report.
+    current = current_orders(t.store_orders)
+    sums = order_product_sums(t.order_lines)
+    valued = valued_current_orders(t.store_orders, current=current, product_sums=sums)
+    monthly = monthly_figures(customer_months(valued, as_written=as_written))
     trended = year_over_year(year_to_date(vs_trailing_average(lost_sales_ratio(monthly))))
-    labelled = labelled_sales(current_orders(t.store_orders), t.order_lines, t.products, t.brands,
-                              t.staffs, t.stores)
+    labelled = labelled_sales(current, None, t.products, t.brands, t.staffs, t.stores, product_sums=sums)
     report = attach_leaders(trended, labelled, ties=ties)
     if through is not None:
         report = report.where(F.col("month") <= F.lit(through).cast("date"))
@@ -198,7 +203,8 @@ def monthly_sales_report_as_written(spark: SparkSession, tables_dir: str) -> Dat
 def store_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store id and month: completed revenue, rejected and late orders, revenue rank."""
     t = Tables(spark, tables_dir)
-    per_store = valued_current_orders(t.store_orders, t.order_lines).groupBy("store_id", "month").agg(
+    valued = valued_current_orders(t.store_orders, t.order_lines, columns=["store_id", *VALUED_COLUMNS[1:]])
+    per_store = valued.groupBy("store_id", "month").agg(
         F.sum(F.when(F.col("order_status") == COMPLETED, F.col("amount"))).alias("completed_amount"),
         F.count(F.when(F.col("order_status") == REJECTED, 1)).alias("rejected_orders"),
         F.count(F.when(F.col("is_delayed"), 1)).alias("delayed_orders"),
@@ -210,26 +216,27 @@ def store_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brand_monthly_revenue_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed revenue per brand and month, ranked within the month."""
     t = Tables(spark, tables_dir)
-    completed = current_orders(t.store_orders).where(F.col("order_status") == COMPLETED) \
+    completed = current_orders(t.store_orders, columns=["order_status", "order_date"]) \
+        .where(F.col("order_status") == COMPLETED) \
         .select("order_id", month_end("order_date").alias("month"))
     per_product = (
-        completed.join(with_line_amount(distinct_lines(t.order_lines)), "order_id")
-        .groupBy("month", "product_id").agg(F.sum("line_amount").alias("line_sum"))
+        completed.join(order_product_sums(t.order_lines), "order_id")
+        .groupBy("month", "product_id").agg(F.sum("line_sum").alias("line_sum"))
     )
-    products = t.products.select("product_id", "brand_id")
     per_brand = (
-        per_product.join(products, "product_id", "left")
+        per_product.join(t.products.select("product_id", "brand_id"), "product_id", "left")
         .groupBy("month", "brand_id").agg(round_whole(F.sum("line_sum")).alias("amount"))
         .join(t.brands.select("brand_id", "brand_name"), "brand_id", "left")
     )
-    ranked = rank_in_period(per_brand.select("month", "brand_id", "amount"), "month", "brand_id")
-    return ranked.join(per_brand.select("month", "brand_id", "brand_name"), ["month", "brand_id"], "left") \
-        .select("month", "brand_id", "brand_name", "amount", "rank")
+    w = Window.partitionBy("month").orderBy(F.col("amount").desc_nulls_last())
+    return per_brand.select("month", "brand_id", "brand_name", "amount",
+                            F.rank().over(w).cast("bigint").alias("rank"))
 
 
 def staff_delay_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per staff member and month: shipped orders, late orders and the late share."""
-    orders = flag_delayed(current_orders(Tables(spark, tables_dir).store_orders))
+    orders = flag_delayed(current_orders(Tables(spark, tables_dir).store_orders,
+                                         columns=["staff_id", *DELAY_COLUMNS]))
     agg = (
         orders.where(F.col("staff_id").isNotNull())
         .groupBy("staff_id", month_end("order_date").alias("month"))
@@ -243,7 +250,8 @@ def staff_delay_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed revenue and completed order count per store state and month."""
     t = Tables(spark, tables_dir)
-    completed = valued_current_orders(t.store_orders, t.order_lines) \
+    completed = valued_current_orders(t.store_orders, t.order_lines,
+                                      columns=["store_id", "order_status", "order_date"]) \
         .where(F.col("order_status") == COMPLETED)
     per_store = completed.groupBy("store_id", "month").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("orders"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import line_amount, month_end, round_whole
+from shopfloor.functions import line_amount, round_whole
 from shopfloor.sources.tables import ORDER_COLUMNS
 
 COMPLETED, PENDING, PROCESSING, REJECTED = 4, 1, 2, 3
@@ -91,7 +91,3 @@ def order_amounts(lines: DataFrame | None = None, product_sums: DataFrame | None
     """``(order_id, amount)``: the whole-unit value of each order with lines."""
     sums = product_sums if product_sums is not None else order_product_sums(lines)
     return sums.groupBy("order_id").agg(round_whole(F.sum("line_sum")).alias("amount"))
-
-
-def status_is(*codes: int) -> F.Column:
-    return F.col("order_status").isin(*codes)

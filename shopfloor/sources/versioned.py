@@ -27,11 +27,6 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_partition(df: DataFrame, path: str, batch: str | int, column: str = "batch") -> None:
-    """Replace the partition ``<path>/<column>=<batch>`` with ``df``."""
-    df.write.mode("overwrite").parquet(f"{path}/{column}={batch}")
-
-
 def resolve_latest(changes: DataFrame, keys: list[str], version: str) -> DataFrame:
     """Per key, the change row with the greatest ``version``; rows flagged deleted are dropped."""
     others = [c for c in changes.columns if c not in keys]
@@ -45,15 +40,6 @@ def resolve_latest(changes: DataFrame, keys: list[str], version: str) -> DataFra
     return latest
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], version: str,
-                empty_schema: str) -> DataFrame:
-    """Resolve the change log at ``path``; an empty table of ``empty_schema`` before any write."""
-    changes = _read(spark, path)
-    if changes is None:
-        return spark.createDataFrame([], empty_schema)
-    return resolve_latest(changes, keys, version)
-
-
 def applied_batches(spark: SparkSession, path: str) -> DataFrame:
     """Batch labels recorded as fully applied to the table at ``path``."""
     done = _read(spark, f"{path}/_applied")

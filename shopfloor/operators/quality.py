@@ -111,3 +111,67 @@ def integrity_gate(report: DataFrame, on_fail: str = "raise") -> DataFrame:
     if row is not None and row["total_violations"] > 0:
         raise IntegrityGateFailed(f"{row['total_violations']} referential violations found")
     return summary
+
+
+# --------------------------------------------------------------------------- feed and dimension hygiene
+
+
+def late_versions_monthly(feed: DataFrame, amounts: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per order month: order versions, those that arrived over ``late_days`` late, and what they move.
+
+    A version is one ``(order_id, ingested_at)`` (re-delivered copies count once);
+    its delay is the days from its ``order_date`` to its arrival.  ``late_amount``
+    is the current whole-unit value (from ``amounts``) of the orders with a late
+    version that month: the revenue a report of that month saw revised.  The feed
+    is partitioned by ``order_id`` once; de-duplication, per-order counts and the
+    join to order values reuse that partitioning.
+    """
+    versions = (
+        feed.select("order_id", "ingested_at", "order_date")
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "ingested_at"])
+        .withColumn("is_late", F.datediff(F.to_date("ingested_at"), F.col("order_date")) > late_days)
+    )
+    per_order = versions.groupBy("order_id", F.last_day("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("versions"), F.count(F.when(F.col("is_late"), 1)).alias("late_versions"))
+    valued = per_order.join(amounts, "order_id", "left")
+    late = F.col("late_versions") > 0
+    return valued.groupBy("month").agg(
+        F.sum("versions").cast("bigint").alias("versions"),
+        F.sum("late_versions").cast("bigint").alias("late_versions"),
+        F.count(F.when(late, 1)).alias("late_orders"),
+        F.sum(F.when(late, F.col("amount"))).cast("bigint").alias("late_amount"),
+    )
+
+
+def label_collisions(labels: DataFrame, dimension: str) -> DataFrame:
+    """Labels that become equal once blanks are trimmed and case is folded.
+
+    ``labels`` has ``(id, label)``.  One row per raw label of a colliding group:
+    ``normalized``, ``label``, ``ids`` carrying it and the group's ``variants``
+    (distinct raw labels) — namesakes the reports merge, or near-namesakes they split.
+    """
+    keyed = labels.where(F.col("label").isNotNull()).select(
+        "id", "label", F.lower(F.trim(F.col("label"))).alias("normalized"))
+    per_label = keyed.groupBy("normalized", "label").agg(F.count_distinct("id").alias("ids"))
+    groups = per_label.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("ids").alias("group_ids"))
+    return (
+        per_label.join(groups.where(F.col("group_ids") > 1), "normalized")
+        .select(F.lit(dimension).alias("dimension"), "normalized", "label", "ids",
+                F.col("variants").cast("bigint").alias("variants"))
+    )
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Customer ids sharing one e-mail address once trimmed and lower-cased.
+
+    ``(email_key, customer_id, group_size)`` for groups of two or more ids.  The
+    group sizes are a partially aggregated count joined back by key, so a very
+    common address never becomes one window partition.
+    """
+    keyed = customers.select(
+        "customer_id", F.lower(F.trim(F.col("email"))).alias("email_key")
+    ).where(F.col("email_key").isNotNull() & (F.col("email_key") != "")).distinct()
+    sizes = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return keyed.join(sizes, "email_key").select("email_key", "customer_id", "group_size")

@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions import person_label
 from shopfloor.operators import quality as q
+from shopfloor.operators.orders import order_amounts
 from shopfloor.sources.sinks import append_rows, replace_table, table_location
 from shopfloor.sources.tables import Tables
 
@@ -74,3 +76,33 @@ def integrity_gate_run(spark: SparkSession, tables_dir: str, report_only: bool =
                 table_location(spark, tables_dir, "integrity_gate_alerts"))
     q.integrity_gate(report, on_fail="report" if report_only else "raise")
     return report
+
+
+# --------------------------------------------------------------------------- feed and dimension hygiene
+
+
+def late_order_versions_monthly(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
+    """Per order month: versions, late versions (over 30 days after the order date), their orders and value."""
+    t = Tables(spark, tables_dir)
+    return q.late_versions_monthly(t.store_orders, order_amounts(t.order_lines), late_days)
+
+
+def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store, brand, product and staff labels that collide after trimming blanks and folding case."""
+    t = Tables(spark, tables_dir)
+    parts = [
+        q.label_collisions(t.stores.select(F.col("store_id").alias("id"), F.col("store_name").alias("label")), "store"),
+        q.label_collisions(t.brands.select(F.col("brand_id").alias("id"), F.col("brand_name").alias("label")), "brand"),
+        q.label_collisions(t.products.select(F.col("product_id").alias("id"),
+                                             F.col("product_name").alias("label")), "product"),
+        q.label_collisions(t.staffs.select(F.col("staff_id").alias("id"), person_label().alias("label")), "staff"),
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def duplicate_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that share an e-mail address (trimmed, lower-cased): likely one person twice."""
+    return q.duplicate_customers(Tables(spark, tables_dir).customers)

@@ -4,10 +4,11 @@ The order feed is append-only: an order arrives as pending, then again as
 completed or rejected, and a row may be re-delivered.  Every report reads
 orders at their *current* state, the row with the latest ``ingested_at``.
 
-Plan shape: ``current_orders`` is one hash aggregate keyed by ``order_id`` and
-``order_totals`` one aggregate over lines shuffled by ``order_id``, so joining
-them reuses both partitionings and adds no exchange.  Neither key is skewed: an
-order has a handful of versions and lines.
+Plan shape: ``current_orders`` is one aggregate keyed by ``order_id`` (partial
+``max_by`` per task first, so re-delivered copies collapse before the shuffle).
+Lines are de-duplicated on ``(order_id, item_id)`` and summed per order with
+partial aggregation, so the per-order values arrive hash-partitioned by
+``order_id`` and the join to current orders adds no exchange.
 """
 
 from __future__ import annotations
@@ -46,10 +47,13 @@ def current_orders(feed: DataFrame, keep_ingested_at: bool = False,
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Order lines with re-delivered copies removed: one row per ``(order_id, item_id)``.
 
-    Lines are hash-partitioned by ``order_id`` once; the de-duplication and any
-    later per-order aggregate reuse that partitioning.
+    Planned as a partial aggregate before the shuffle, so masses of copies of one
+    line collapse map-side, and the shuffle key includes ``item_id``, so even an
+    order with an outsized number of lines is spread over many tasks.  Per-order
+    sums built on top are partially aggregated again before their own, much
+    smaller, shuffle by ``order_id``.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return lines.dropDuplicates(["order_id", "item_id"])
 
 
 def with_line_amount(lines: DataFrame) -> DataFrame:
@@ -77,8 +81,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def order_product_sums(lines: DataFrame) -> DataFrame:
     """``(order_id, product_id, line_sum)``: exact net amounts per order and product.
 
-    Partitioned by ``order_id``; both order values and product-level revenue are
-    derived from it without another shuffle of the lines.
+    Both order values and product-level revenue are derived from it, so a plan
+    that needs both scans and shuffles the lines once.
     """
     return (
         with_line_amount(distinct_lines(lines))

@@ -122,13 +122,11 @@ def late_versions_monthly(feed: DataFrame, amounts: DataFrame, late_days: int =
     A version is one ``(order_id, ingested_at)`` (re-delivered copies count once);
     its delay is the days from its ``order_date`` to its arrival.  ``late_amount``
     is the current whole-unit value (from ``amounts``) of the orders with a late
-    version that month: the revenue a report of that month saw revised.  The feed
-    is partitioned by ``order_id`` once; de-duplication, per-order counts and the
-    join to order values reuse that partitioning.
+    version that month: the revenue a report of that month saw revised.  Copies
+    collapse in a partial aggregate before any shuffle.
     """
     versions = (
         feed.select("order_id", "ingested_at", "order_date")
-        .repartition("order_id")
         .dropDuplicates(["order_id", "ingested_at"])
         .withColumn("is_late", F.datediff(F.to_date("ingested_at"), F.col("order_date")) > late_days)
     )

@@ -213,9 +213,11 @@ def customer_months(valued: DataFrame, as_written: bool = False,
     status = F.col("order_status")
     amount = F.col("amount")
     completed = status == COMPLETED
+    # The excluded-order flag splits a customer-month only when it can be true.
+    keys = ["month", "customer_id"] + (["is_excluded"] if as_written else [])
     grouped = (
         valued.withColumn("is_excluded", F.coalesce(excluded, F.lit(False)))
-        .groupBy("month", "customer_id", "is_excluded")
+        .groupBy(*keys)
         .agg(
             F.sum(F.when(completed, amount)).alias("completed_sum"),
             F.sum(F.when(status.isin(PENDING, PROCESSING), amount)).alias("pending_sum"),
@@ -232,6 +234,8 @@ def customer_months(valued: DataFrame, as_written: bool = False,
     by_customer = Window.partitionBy("customer_id")
     earlier_months = by_customer.orderBy("month_idx").rangeBetween(Window.unboundedPreceding, -1)
     counted = F.col("completed_orders")
+    if not as_written:
+        grouped = grouped.withColumn("is_excluded", F.lit(False))
     flagged = (
         grouped.withColumn("counted_completed", counted)
         .withColumn("month_idx", month_index("month"))
@@ -261,6 +265,7 @@ def monthly_figures(customer_rows: DataFrame) -> DataFrame:
     w = F.col("weight")
     cust = F.col("customer_id")
     # One customer-month may span two rows (is_excluded); decide per customer first.
+    # Rows arrive partitioned by customer, so this regrouping needs no shuffle.
     per_customer = customer_rows.groupBy("month", "customer_id").agg(
         F.sum(F.col("completed_sum") * w).alias("completed_sum"),
         F.sum(F.col("pending_sum") * w).alias("pending_sum"),

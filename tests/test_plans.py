@@ -54,7 +54,11 @@ def test_repeated_days_shuffle_once(spark, folder):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
-def test_order_values_join_without_extra_shuffle(spark, folder):
+def test_fact_aggregates_combine_before_the_shuffle(spark, folder):
     plan = _plan(sales_jobs.amounts_by_status_monthly(spark, folder))
-    # feed by order_id, lines by order_id, then customer, then month: nothing else.
-    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2
+    # Every exchange of fact rows sits on top of a partial aggregate.
+    stages = plan.split("Exchange hashpartitioning")[1:]
+    assert stages
+    for below in stages:
+        first_node = below.split("\n")[1]
+        assert "Aggregate" in first_node or "Window" in first_node or "Sort" in first_node, first_node

@@ -189,7 +189,8 @@ def monthly_sales_report(spark: SparkSession, tables_dir: str, as_written: bool
     report = attach_leaders(trended, labelled, ties=ties)
     if through is not None:
         report = report.where(F.col("month") <= F.lit(through).cast("date"))
-    return report.select(*REPORT_COLUMNS)
+    # A final report: one row per month (per tied leader combination), in month order.
+    return report.select(*REPORT_COLUMNS).orderBy("month", "top_manager", "top_product", "top_store")
 
 
 def monthly_sales_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:

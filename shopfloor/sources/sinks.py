@@ -17,6 +17,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT = "shopfloor"
+# Bumped whenever the layout of written tables or stream state changes, so state
+# written by an older layout is never resumed by newer code.
+LAYOUT_VERSION = "v1"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def source_tag(tables_dir: str) -> str:
 
 def table_location(spark: SparkSession, tables_dir: str, table: str) -> str:
     """Location of a job-written table derived from the folder ``tables_dir``."""
-    return f"{shared_dir(spark)}/{ROOT}/{source_tag(tables_dir)}/{table}"
+    return f"{shared_dir(spark)}/{ROOT}/{LAYOUT_VERSION}/{source_tag(tables_dir)}/{table}"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Business-calendar, schedule-normalization and run-rate jobs over a folder of tables.
 
 Defaults: the calendar runs from 2016-01-01 to 2017-12-31 and forecasts are
-made as of each store's last order day before 2017-05-15.  Jobs that the
-contract of a data team would call "write the table" write under the shared
+made as of each store's last order day before 2017-05-15.  Jobs that produce a
+table (calendar, normalized orders, forecasts) write it under the shared
 folder named by ``spark.checkpoint.dir`` and return the table read back.
 """
 

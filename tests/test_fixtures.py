@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def sales_dir(spark):
         lines.append((oid, 1, 1, 1, price, 0))
     return _write(spark, {
         "store_orders": orders,
-        "order_lines": [(o, i, p, qn, dt_price_dec(pr), dt_price_dec(dc)) for o, i, p, qn, pr, dc in lines],
-        "products": [(1, "Bike", 1, 1, 2016, dt_price_dec(100))],
+        "order_lines": [(o, i, p, qn, Decimal(pr), Decimal(dc)) for o, i, p, qn, pr, dc in lines],
+        "products": [(1, "Bike", 1, 1, 2016, Decimal(100))],
         "brands": [(1, "Brand")],
         "staffs": [(1, "Ann", "Lee", "a@x.invalid", None, True, 1, None),
                    (2, "Bob", "Ray", "b@x.invalid", None, True, 1, 1)],
@@ -59,11 +60,6 @@ def sales_dir(spark):
     })
 
 
-def dt_price_dec(x):
-    from decimal import Decimal
-    return Decimal(x)
-
-
 # month: (completed, pending, lost, lost_ratio, trailing, ytd, yoy, lost_customers, retained)
 EXPECTED = {
     "2016-01-31": (200, None, None, None, None, 200, None, 0, 0),
@@ -141,6 +137,7 @@ def test_gate_raises_and_reports(spark):
 
 # --------------------------------------------------------------------------- calendar and forecast
 
+# The twelve store holidays of the original 2016-2017 business calendar.
 HOLIDAYS = ["2016-01-01", "2016-05-30", "2016-07-04", "2016-09-05", "2016-11-24", "2016-12-25",
             "2017-01-02", "2017-05-29", "2017-07-04", "2017-09-04", "2017-11-23", "2017-12-25"]
 
@@ -167,7 +164,6 @@ def test_calendar_rejects_reversed_range(holidays):
 
 
 def test_run_rate_forecast(spark, holidays):
-    from decimal import Decimal
     orders = [  # order, status, date, store
         (1, 4, "2017-01-03", 1, 8400), (2, 4, "2017-05-02", 1, 400), (3, 4, "2017-05-12", 1, 600),
         (4, 4, "2017-05-15", 1, 999), (5, 4, "2017-04-03", 2, 940), (6, 1, "2017-05-12", 2, 70),

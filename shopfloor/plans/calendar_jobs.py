@@ -16,7 +16,7 @@ from shopfloor.operators import calendar as cal
 from shopfloor.operators import forecast as fc
 from shopfloor.operators import schedule as sch
 from shopfloor.operators.orders import current_orders
-from shopfloor.sources.sinks import replace_table, table_location
+from shopfloor.sources.sinks import materialize, replace_table, table_location
 from shopfloor.sources.tables import ORDER_COLUMNS, Tables
 
 START, END = cal.DEFAULT_START, cal.DEFAULT_END
@@ -63,28 +63,29 @@ def redating_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sch.redating_map(t.store_orders, _calendar(t))
 
 
-def _redated(t: Tables) -> DataFrame:
-    calendar = _calendar(t)
+def _redated(t: Tables, calendar: DataFrame) -> DataFrame:
     return sch.remap_dates(current_orders(t.store_orders), sch.redating_map(t.store_orders, calendar))
 
 
 def redated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders with weekend and holiday dates moved to their paired working day."""
-    return _redated(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return _redated(t, _calendar(t))
 
 
 def missing_working_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Working days with no re-dated order in any store, numbered."""
     t = Tables(spark, tables_dir)
-    return sch.missing_working_days(_redated(t), _calendar(t))
+    calendar = _calendar(t)
+    return sch.missing_working_days(_redated(t, calendar), calendar)
 
 
 def gap_clone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies of the k-th earliest order date's orders onto the k-th empty working day."""
     t = Tables(spark, tables_dir)
-    redated = _redated(t)
-    gaps = sch.missing_working_days(redated, _calendar(t))
-    return sch.clone_onto_gaps(redated, sch.gap_fill_map(redated, gaps))
+    calendar = _calendar(t)
+    # Read twice (dates, rows to copy): checkpointed rather than recomputed.
+    return sch.gap_clones(materialize(_redated(t, calendar)), calendar)
 
 
 def _normalized(t: Tables) -> DataFrame:

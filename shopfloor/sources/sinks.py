@@ -64,3 +64,14 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the parquet table at ``path``; returns the whole table."""
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    For results a plan reads more than once (the alternative is recomputing an
+    expensive aggregate per read); a lost executor then re-reads the checkpoint
+    instead of recomputing from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -106,3 +106,14 @@ def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids that share an e-mail address (trimmed, lower-cased): likely one person twice."""
     return q.duplicate_customers(Tables(spark, tables_dir).customers)
+
+
+def run_gated(spark: SparkSession, tables_dir: str, job, report_only: bool = False) -> DataFrame:
+    """Run the integrity gate, then ``job(spark, tables_dir)`` only if the gate lets it.
+
+    With ``report_only=False`` a failed rule raises
+    :class:`~shopfloor.operators.quality.IntegrityGateFailed` after the report and
+    alerts are written, and ``job`` never starts.
+    """
+    integrity_gate_run(spark, tables_dir, report_only=report_only)
+    return job(spark, tables_dir)

@@ -261,3 +261,23 @@ def test_time_text_is_matched_exactly(spark):
     assert sorted(str(r["date"]) for r in result) == ["2023-03-02", "2023-03-03", "2023-03-04"]
     sig = {str(r["date"]): r["signature"] for r in rp.day_signatures(entries).collect()}
     assert sig["2023-03-01"] == ["801"] and sig["2023-03-02"] == ["0801"]
+
+
+def test_gate_stops_the_dependent_job(spark, data_root):
+    import os
+
+    from shopfloor.plans import quality_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    started = []
+
+    def dependent(spark_, folder_):
+        started.append(folder_)
+        return sales_jobs.monthly_sales_report(spark_, folder_)
+
+    # The small tables have orders without lines, so the gate fails.
+    with pytest.raises(q.IntegrityGateFailed):
+        quality_jobs.run_gated(spark, folder, dependent)
+    assert started == []
+    assert quality_jobs.run_gated(spark, folder, dependent, report_only=True).count() > 0
+    assert started == [folder]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROOT = "shopfloor"
 # Bumped whenever the layout of written tables or stream state changes, so state
 # written by an older layout is never resumed by newer code.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_dir(spark: SparkSession) -> str:

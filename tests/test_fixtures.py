@@ -244,7 +244,7 @@ def test_clock_sample(clock):
 
 
 def test_pair_members(clock):
-    members = rp.pair_members(rp.signature_groups(rp.attach_signature(rp.valid_entries(clock))))
+    members = rp.pair_members(rp.valid_entries(clock))
     assert members.count() == 46
     assert members.where(F.col("date").isNull()).count() == 5
 

@@ -49,9 +49,16 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "customer_id" not in schema and "staff_id" not in schema and "store_id" not in schema
 
 
-def test_repeated_days_shuffle_once(spark, folder):
-    plan = _plan(clock_jobs.repeated_clock_days(spark, folder))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+def test_repeated_days_shuffle_entries_once(spark, folder):
+    df = clock_jobs.repeated_clock_days(spark, folder)
+    df.collect()
+    plan = _plan(df)
+    final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
+    # Entries are read and exchanged once; the day lists reuse that exchange.
+    assert len(re.findall(r"FileScan parquet", final)) == 1
+    assert "ReusedExchange" in final
+    # No entry carries a copy of its day's list on the way to the groups.
+    assert "collect_list(token" not in plan
 
 
 def test_fact_aggregates_combine_before_the_shuffle(spark, folder):

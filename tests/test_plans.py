@@ -54,9 +54,11 @@ def test_repeated_days_shuffle_entries_once(spark, folder):
     df.collect()
     plan = _plan(df)
     final = plan[plan.index("== Final Plan =="):plan.index("== Initial Plan ==")]
-    # Entries are read and exchanged once; the day lists reuse that exchange.
+    # Entries are read once; copies collapse before the first exchange and the
+    # time groups are exchanged once more, by person and month, with no join back.
     assert len(re.findall(r"FileScan parquet", final)) == 1
-    assert "ReusedExchange" in final
+    assert "partial_count" in plan
+    assert "Join" not in final
     # No entry carries a copy of its day's list on the way to the groups.
     assert "collect_list(token" not in plan
 

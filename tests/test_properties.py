@@ -116,3 +116,55 @@ def test_as_written_weights_equal_the_literal_join(spark, raw):
         want[month_end] += raw[oid - 1][3] * max(1, k)
     assert dict(got) == dict(want)
 
+
+
+def _brute_force_signature_groups(rows, min_days=1):
+    """Every entry's (person, date, time, position, day_rank, group_size, group_no)."""
+    days = defaultdict(list)
+    for date, time, person in rows:
+        h, m = int(time.split(":")[0]), int(time.split(":")[1])
+        days[(person, date)].append((h, m, time))
+    lists = {k: tuple(t.replace(":", "") for _, _, t in sorted(v)) for k, v in days.items()}
+    months = defaultdict(lambda: defaultdict(list))
+    for (person, date), signature in lists.items():
+        months[(person, date.year, date.month)][signature].append(date)
+    out = []
+    for (person, _, _), groups in months.items():
+        kept = sorted(s for s, dates in groups.items() if len(dates) >= min_days)
+        for group_no, signature in enumerate(kept, 1):
+            dates = sorted(groups[signature])
+            for day_rank, date in enumerate(dates, 1):
+                for position, (_, _, time) in enumerate(sorted(days[(person, date)]), 1):
+                    out.append((person, date, time, position, day_rank, len(dates), group_no))
+    return sorted(out)
+
+
+# Lists built from runs of repeated times, so days differ by a run's length or by
+# being a prefix of another, the cases where list order is easy to get wrong.
+RUN_TIMES = ["08:00", "8:00", "09:15", "9:15", "12:30"]
+day_lists = st.lists(st.lists(st.sampled_from(RUN_TIMES), min_size=1, max_size=5), min_size=1, max_size=4)
+
+
+@SETTINGS
+@given(day_lists, st.lists(st.tuples(st.integers(0, 40), st.integers(0, 3), st.sampled_from(["A", "B"])),
+                           min_size=1, max_size=30))
+def test_signature_groups_match_brute_force(spark, pool, days):
+    rows = [(START + dt.timedelta(days=d), t, p) for d, i, p in days for t in pool[i % len(pool)]]
+    # A day drawn twice holds both lists; the brute force sees the same rows.
+    df = spark.createDataFrame(rows, SCHEMAS["clock_entries"])
+    cols = ["person_id", "date", "time", "position", "day_rank", "group_size", "group_no"]
+    got = sorted(tuple(r) for r in rp.signature_groups(rp.valid_entries(df)).select(*cols).collect())
+    assert got == _brute_force_signature_groups(rows)
+    kept = sorted(tuple(r) for r in rp.repeated_days(rp.valid_entries(df), 2).select(*cols).collect())
+    assert kept == _brute_force_signature_groups(rows, 2)
+
+
+def test_hot_group_of_copies_is_expanded_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(rp, "EXPAND_CHUNK", 2)
+    # Made-up swipes: one time recorded seven times on each of three days.
+    rows = [(START + dt.timedelta(days=d), t, "P") for d in range(3) for t in ["07:00"] + ["08:00"] * 7 + ["9:00"]]
+    df = spark.createDataFrame(rows, SCHEMAS["clock_entries"])
+    got = sorted(tuple(r) for r in rp.repeated_days(rp.valid_entries(df)).select(
+        "person_id", "date", "time", "position", "day_rank", "group_size", "group_no").collect())
+    assert got == _brute_force_signature_groups(rows, 3)
+    assert len(got) == 27

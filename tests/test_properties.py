@@ -168,3 +168,11 @@ def test_hot_group_of_copies_is_expanded_in_chunks(spark, monkeypatch):
         "person_id", "date", "time", "position", "day_rank", "group_size", "group_no").collect())
     assert got == _brute_force_signature_groups(rows, 3)
     assert len(got) == 27
+    # A second person without hot groups shares the run: both branches contribute.
+    rows += [(START, "07:00", "Q"), (START, "07:00", "Q")]
+    df = spark.createDataFrame(rows, SCHEMAS["clock_entries"])
+    cols = ["person_id", "date", "time", "position", "day_rank", "group_size", "group_no"]
+    got = sorted(tuple(r) for r in rp.signature_groups(rp.valid_entries(df)).select(*cols).collect())
+    assert got == _brute_force_signature_groups(rows)
+    members = rp.pair_members(rp.valid_entries(df))
+    assert members.count() == len(rows) + 1

@@ -1,7 +1,7 @@
 """Referential-integrity checks, alerts and a gate that stops dependent jobs.
 
 A check counts distinct child keys that have no parent row.  Each count is an
-anti join of distinct non-NULL child keys against the parent keys; Spark picks
+anti join of distinct non-NULL child keys against the distinct parent keys; Spark picks
 broadcast or sort-merge by the parent's measured size, so a large customer table
 is shuffled rather than broadcast.  The four checks run as one job that
 returns four rows; only the gate's one summary row ever reaches the driver.
@@ -42,7 +42,9 @@ def orphan_key_count(child: DataFrame, parent: DataFrame, child_key: str,
     """
     parent_key = parent_key or child_key
     keys = child.select(F.col(child_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    parents = parent.select(F.col(parent_key).alias("k"))
+    # Distinct on both sides: copies of a hot key (all lines of one huge order)
+    # collapse map-side instead of filling one join partition.
+    parents = parent.select(F.col(parent_key).alias("k")).distinct()
     missing = keys.join(parents, "k", "left_anti").select(
         F.lit(1).alias("missing"), F.lit(0).alias("parent_nulls"))
     if not null_aware:

@@ -59,6 +59,8 @@ def test_repeated_days_shuffle_entries_once(spark, folder):
     assert len(re.findall(r"FileScan parquet", final)) == 1
     assert "partial_count" in plan
     assert "Join" not in final
+    # Without a hot group of copies the chunked expansion is dropped at run time.
+    assert "_from" not in final
     # No entry carries a copy of its day's list on the way to the groups.
     assert "collect_list(token" not in plan
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, langid, simhash, toxicity
+from shopfloor.llm import decontaminate, extract, langid, lm, nearest, packing, secrets, sharding, simhash, toxicity
 from shopfloor.llm.common import bucket, read_raw
 
 
@@ -41,3 +41,36 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs.where(~F.coalesce("held_out", F.lit(True))), read_raw(spark, tables_dir, "labels"))
     return (toxicity.score(docs, model, ["doc_id", "held_out"])
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, by fixed patterns and by a trained tagger."""
+    docs = read_raw(spark, tables_dir, "documents")
+    return secrets.scan(docs, secrets.train(docs))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract.extract(read_raw(spark, tables_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which training sequence each piece of each document goes to, and where in it."""
+    return packing.pack(read_raw(spark, tables_dir, "documents"), capacity=packing.CAPACITY)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size, numbered within each."""
+    placed = sharding.with_slots(sharding.assign_shards(read_raw(spark, tables_dir, "documents"), shards=24))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from four fifths of the documents."""
+    return lm.score(read_raw(spark, tables_dir, "documents"), training=bucket("doc_id", 5) != 1)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return nearest.nearest(read_raw(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

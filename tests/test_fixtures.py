@@ -203,50 +203,45 @@ def test_normalized_schedule(spark):
 
 # --------------------------------------------------------------------------- clock
 
-# Made-up swipes of five people for the test.
+# Made-up swipes of four people for the test.
 CLOCK_CASES = [  # person, days, times, expected group number (None: not reported)
-    ("EMP1", ["01-01", "01-03", "01-05"], ["08:01", "15:34"], 1),
-    ("EMP1", ["01-04"], ["08:01", "15:34", "16:57"], None),
-    ("EMP2", ["01-05", "01-06", "01-07"], ["09:02"], 1),
-    ("EMP2", ["01-08"], ["09:02", "12:45"], None),
-    ("EMP3", ["01-15", "01-23"], ["11:16"], None),
-    ("EMP3", ["01-21"], ["11:16", "16:01"], None),
-    ("EMP4", ["01-25"], ["10:16"], None),
-    ("EMP4", ["01-28"], ["09:23"], None),
-    ("EMP4", ["02-01", "02-02", "02-08"], ["09:23"], 1),
-    ("EMP4", ["02-05"], ["09:23", "09:31"], None),
-    ("EMP5", ["02-12", "02-15", "02-17"], ["07:07", "10:19", "15:41"], 1),
-    ("EMP5", ["02-19"], ["07:00", "10:20", "15:41"], None),
-    ("EMP5", ["02-21", "02-22", "02-25", "02-28"], ["09:32"], 2),
+    ("anna", ["05-03", "05-11", "05-19"], ["06:45", "12:10", "18:30"], 1),
+    ("anna", ["05-04"], ["06:45", "12:10"], None),            # only the start of the other days
+    ("boris", ["05-05", "05-06"], ["07:20", "16:05"], None),  # too few days
+    ("boris", ["06-01", "06-02", "06-03", "06-04"], ["22:00"], 1),
+    ("chloe", ["05-10", "05-12", "05-14"], ["05:55"], 1),
+    ("chloe", ["05-20", "05-24", "05-27"], ["13:15", "21:40"], 2),
+    ("deniz", ["05-31", "06-30"], ["09:00", "17:00"], None),  # equal, but in two months
 ]
 
 
 @pytest.fixture(scope="module")
 def clock(spark):
-    rows = [(D(f"2023-{d}"), t, p) for p, days, times, _ in CLOCK_CASES for d in days for t in times]
+    rows = [(D(f"2021-{d}"), t, p) for p, days, times, _ in CLOCK_CASES for d in days for t in times]
     # Shuffled on purpose: results must not depend on input order.
     rows = rows[::-1]
     return spark.createDataFrame(rows, SCHEMAS["clock_entries"])
 
 
 def test_clock_sample(clock):
-    assert clock.count() == 41
+    assert clock.count() == 32
     result = rp.repeated_days(rp.valid_entries(clock)).collect()
-    assert len(result) == 25
-    assert len({(r["person_id"], r["date"]) for r in result}) == 16
-    assert len({(r["person_id"], r["date"].month, r["group_no"]) for r in result}) == 5
-    expected = {(p, f"2023-{d}"): g for p, days, _, g in CLOCK_CASES if g for d in days}
+    assert len(result) == 22
+    assert len({(r["person_id"], r["date"]) for r in result}) == 13
+    assert len({(r["person_id"], r["date"].month, r["group_no"]) for r in result}) == 4
+    expected = {(p, f"2021-{d}"): g for p, days, _, g in CLOCK_CASES if g for d in days}
     got = {(r["person_id"], str(r["date"])): r["group_no"] for r in result}
     assert got == expected
-    emp5 = sorted((str(r["date"]), r["day_rank"], r["group_size"]) for r in result
-                  if r["person_id"] == "EMP5" and r["group_no"] == 2)
-    assert emp5 == [("2023-02-21", 1, 4), ("2023-02-22", 2, 4), ("2023-02-25", 3, 4), ("2023-02-28", 4, 4)]
+    second = sorted((str(r["date"]), r["day_rank"], r["group_size"]) for r in result
+                    if r["person_id"] == "chloe" and r["group_no"] == 2 and r["position"] == 1)
+    assert second == [("2021-05-20", 1, 3), ("2021-05-24", 2, 3), ("2021-05-27", 3, 3)]
 
 
 def test_pair_members(clock):
     members = rp.pair_members(rp.valid_entries(clock))
-    assert members.count() == 46
-    assert members.where(F.col("date").isNull()).count() == 5
+    # Every entry once, and a blank row for anna and deniz, who have days without a twin.
+    assert members.count() == 34
+    assert members.where(F.col("date").isNull()).count() == 2
 
 
 def test_time_text_is_matched_exactly(spark):

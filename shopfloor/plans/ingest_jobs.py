@@ -40,12 +40,13 @@ def ingest_clock_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the order feed, one batch per ingestion day, into the persistent orders table.
+    """Merge the order feed, one batch per delivered file, into the persistent orders table.
 
-    Each order keeps its row with the latest ``ingested_at``; batches already
-    applied are skipped, so rerunning or restarting the job changes nothing.
+    Each order keeps its row with the latest ``ingested_at``.  A file already
+    applied is skipped until it is written anew, so rerunning or restarting the
+    job changes nothing, and rows that arrive later are merged whatever their dates.
     """
-    feed = Tables(spark, tables_dir).store_orders.withColumn(
-        "batch", F.date_format("ingested_at", "yyyy-MM-dd"))
+    feed = Tables(spark, tables_dir).store_orders.withColumn("batch", F.concat_ws(
+        "@", "_metadata.file_path", F.col("_metadata.file_modification_time").cast("string")))
     return apply_batches(feed, table_location(spark, tables_dir, "orders_merged"),
                          keys=["order_id"], version="ingested_at")

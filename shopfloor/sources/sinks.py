@@ -3,9 +3,9 @@
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (read from the session, never a machine-local temporary folder), in a
 sub-folder per input folder so results of different inputs stay apart.  Writes
-replace the job's previous table atomically per job run (``overwrite``) or
-append (``append``); the returned DataFrame reads the written table back, which
-also cuts the lineage of long plans.
+replace the job's previous table once they are complete, or append to it; the
+returned DataFrame reads the written table back, which also cuts the lineage of
+long plans.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROOT = "shopfloor"
 # Bumped whenever the layout of written tables or stream state changes, so state
 # written by an older layout is never resumed by newer code.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,9 +57,23 @@ def table_location(spark: SparkSession, tables_dir: str, table: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new content of the parquet table at ``path`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the new content of the table at ``path`` and read it back.
+
+    Every run writes a folder of its own and is recorded as current only once it
+    is complete: a crash leaves the previous content in place, and results read
+    from earlier runs stay readable.  Old runs are left to the storage policy.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/runs/{run}")
+    (spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(f"{path}/current"))
+    return spark.read.parquet(f"{path}/runs/{run}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The content that :func:`replace_table` last completed at ``path``."""
+    run = spark.read.parquet(f"{path}/current").agg(F.max_by("run", "written_at")).first()[0]
+    return spark.read.parquet(f"{path}/runs/{run}")
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:

@@ -32,6 +32,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.sources.sinks import materialize
+
 SNAPSHOT_EVERY = 10  # committed runs between snapshots of a keyed table
 
 
@@ -108,14 +110,14 @@ def apply_batches(rows: DataFrame, path: str, keys: list[str], version: str,
     """
     spark = rows.sparkSession
     labelled = rows.withColumn(batch, F.col(batch).cast("string"))
-    pending_labels = [r[0] for r in labelled.select(batch).distinct()
-                      .join(applied_batches(spark, path), batch, "left_anti").collect()]
-    if pending_labels:
+    done = applied_batches(spark, path).withColumnRenamed("batch", batch)
+    pending = labelled.join(done, batch, "left_anti")
+    if not pending.isEmpty():
         run = (_newest(spark, f"{path}/_commits", "run") or 0) + 1
-        pending = labelled.where(F.col(batch).isin(pending_labels)).drop(batch)
-        resolve_latest(pending, keys, version).write.mode("overwrite").parquet(f"{path}/runs/run={run}")
-        (spark.createDataFrame([(run, b) for b in pending_labels], "run bigint, batch string")
-         .coalesce(1).write.mode("append").parquet(f"{path}/_commits"))
+        # The labels are read before the commit that makes them count as applied.
+        labels = materialize(pending.select(F.lit(run).cast("bigint").alias("run"), F.col(batch).alias("batch")).distinct())
+        resolve_latest(pending.drop(batch), keys, version).write.mode("overwrite").parquet(f"{path}/runs/run={run}")
+        labels.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
         snap = _newest(spark, f"{path}/_snapshots", "upto") or 0
         if run - snap >= SNAPSHOT_EVERY:
             read_keyed(spark, path, keys, version).write.mode("overwrite") \

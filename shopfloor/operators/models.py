@@ -100,7 +100,7 @@ MONTH_END_FEATURES = ["elapsed_share", "inverse_elapsed_share", "month_elapsed",
 
 
 def month_end_training_rows(backtest_rows: DataFrame) -> DataFrame:
-    """Store-days with positive to-date sales, working-day shares and the plain run-rate forecast.
+    """Store-days with working-day shares and the plain run-rate forecast.
 
     The label is the ratio of the month's total to its month-to-date sales, so one
     model serves stores of every size; ``run_rate_forecast`` is the baseline it
@@ -109,13 +109,12 @@ def month_end_training_rows(backtest_rows: DataFrame) -> DataFrame:
     days = F.col("month_elapsed") + F.col("month_remaining")
     share = F.try_divide(F.col("month_elapsed").cast("double"), days.cast("double"))
     return (
-        backtest_rows.where((F.col("mtd") > 0) & (F.col("month_elapsed") > 0))
-        .withColumn("elapsed_share", share)
+        backtest_rows.withColumn("elapsed_share", share)
         .withColumn("inverse_elapsed_share", F.try_divide(F.lit(1.0), share))
         .withColumn("ratio", F.try_divide(F.col("month_total").cast("double"), F.col("mtd").cast("double")))
         .withColumn("run_rate_forecast",
-                    (F.col("mtd") + F.try_divide(F.col("mtd") * F.col("month_remaining"),
-                                                 F.col("month_elapsed"))).cast("double"))
+                    F.coalesce(F.col("mtd") + F.try_divide(F.col("mtd") * F.col("month_remaining"), F.col("month_elapsed")),
+                               F.col("mtd"), F.lit(0)).cast("double"))
     )
 
 
@@ -125,13 +124,20 @@ def train_month_end_model(rows: DataFrame):
     # Weighted by month-to-date sales, so days that carry money dominate the fit.
     lr = LinearRegression(featuresCol="features", labelCol="ratio", predictionCol="predicted_ratio",
                           weightCol="weight", regParam=0.01)
-    weighted = rows.where(F.col("ratio").isNotNull()).withColumn("weight", F.col("mtd").cast("double"))
+    usable = F.col("ratio").isNotNull() & (F.col("mtd") > 0) & (F.col("month_elapsed") > 0)
+    weighted = rows.where(usable).withColumn("weight", F.col("mtd").cast("double"))
     return Pipeline(stages=[assembled, lr]).fit(weighted)
 
 
 def predict_month_end(model, rows: DataFrame) -> DataFrame:
-    """Adds ``prediction``: the predicted month total, month-to-date times the predicted ratio."""
-    return model.transform(rows).withColumn("prediction", F.col("mtd") * F.col("predicted_ratio"))
+    """Adds ``prediction``: the predicted month total, month-to-date times the predicted ratio.
+
+    Every row gets one.  Before the month's first working day there is nothing
+    to scale up from, so the prediction is the month-to-date amount.
+    """
+    known = rows.fillna(0.0, MONTH_END_FEATURES)
+    ratio = F.when(F.col("month_elapsed") > 0, F.col("predicted_ratio")).otherwise(1.0)
+    return model.transform(known).withColumn("prediction", F.coalesce("mtd", F.lit(0)) * ratio)
 
 
 def month_end_mae(model, rows: DataFrame, column: str = "prediction") -> float:

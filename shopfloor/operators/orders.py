@@ -69,7 +69,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
     products.  Re-delivered lines count once.
     """
     return (
-        with_line_amount(distinct_lines(lines))
+        with_line_amount(distinct_lines(lines).repartition("order_id"))
         .groupBy("order_id")
         .agg(
             round_whole(F.sum("line_amount")).alias("amount"),
@@ -85,7 +85,7 @@ def order_product_sums(lines: DataFrame) -> DataFrame:
     that needs both scans and shuffles the lines once.
     """
     return (
-        with_line_amount(distinct_lines(lines))
+        with_line_amount(distinct_lines(lines).repartition("order_id"))
         .groupBy("order_id", "product_id")
         .agg(F.sum("line_amount").alias("line_sum"))
     )

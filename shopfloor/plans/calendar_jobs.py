@@ -196,7 +196,9 @@ def run_rate_forecast(spark: SparkSession, tables_dir: str, before: str = CUT_OF
     """
     t = Tables(spark, tables_dir)
     normalized = _normalized(t).select(*ORDER_COLUMNS)
-    result = fc.run_rate_forecast(_daily(t, normalized), t.holidays, before, _order_dates(t))
+    # Re-dating can move orders into another year, so the calendar follows the new dates too.
+    dates = _order_dates(t).union(normalized.select("order_date"))
+    result = fc.run_rate_forecast(_daily(t, normalized), t.holidays, before, dates)
     return replace_table(result, table_location(spark, tables_dir, "run_rate_forecast"))
 
 

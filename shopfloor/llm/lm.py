@@ -34,7 +34,7 @@ from shopfloor.sources.sinks import materialize
 END = b""              # the token after a text's last word
 OWN_CLASS = 1_536      # most frequent tokens, each a class of its own
 ENDING_CLASSES = 512   # classes shared by all other words
-SENT_WORDS = 100_000   # most frequent tokens whose counts every task gets
+SENT_WORDS = 100_000   # most frequent tokens, at most, whose counts every task gets
 SIZE = 16              # numbers in a class's vector
 NOISE = 32             # noise samples for a batch of tokens
 BATCH = 1_024          # tokens in a training step
@@ -74,13 +74,27 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, "token binary, n bigint", make).groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``n``, ``limit`` at most, cut at a step of about 4 percent in ``n``.
+
+    A sort with a limit would send that many rows from every partition.
+    """
+    level = F.floor(F.log2("n") * 16)
+    left, least = limit, None
+    for step, rows in sorted(counts.groupBy(level.alias("s")).count().collect(), reverse=True):
+        if rows > left:
+            break
+        left, least = left - rows, step
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     ending = F.crc32(F.expr("substring(token, greatest(octet_length(token) - 1, 1), 2)")) % ENDING_CLASSES
     by_ending = {r[0]: (r[1], r[2]) for r in counts.where(F.octet_length("token") > 0).groupBy(ending.alias("c"))
                  .agg(F.sum("n"), F.count("*")).collect()}
     ends = counts.where(F.octet_length("token") == 0).select("n").collect()
-    top = [(bytes(r[0]), r[1]) for r in counts.where(F.octet_length("token") > 0)
-           .orderBy(F.desc("n"), "token").limit(SENT_WORDS).collect()]
+    top = [(bytes(r[0]), r[1]) for r in _most_frequent(counts.where(F.octet_length("token") > 0), SENT_WORDS).collect()]
+    top.sort(key=lambda w: (-w[1], w[0]))
     known = [(END, ends[0][0] if ends else 0), *top]
     total = np.array([by_ending.get(c, (0, 0)) for c in range(ENDING_CLASSES)], dtype=float)
     tokens, distinct = int(total[:, 0].sum()) + known[0][1], int(total[:, 1].sum()) + len(ends)

@@ -20,9 +20,9 @@ from shopfloor.llm.common import bounded_sample, map_batches, whole_text
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4            # characters of the longest n-gram; a blank marks either end of a word
 TRAINING_ROWS = 20_000  # labelled documents to learn from
-MODEL_WORDS = 200_000  # most frequent (language, word) pairs kept; others count as unseen
-MODEL_GRAMS = 100_000  # most frequent (language, n-gram) pairs kept
-REMEMBERED = 200_000   # unseen words whose scores a task keeps
+MODEL_WORDS = 50_000   # most frequent (language, word) pairs kept; others count as unseen
+MODEL_GRAMS = 50_000   # most frequent (language, n-gram) pairs kept
+REMEMBERED = 100_000   # unseen words whose scores a task keeps
 
 
 @dataclass
@@ -30,8 +30,10 @@ class LanguageModel:
     """Log frequencies of words and of n-grams, one number per language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]    # rows of the table below
+    word_table: np.ndarray
+    grams: dict[str, int]
+    gram_table: np.ndarray
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -47,13 +49,16 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
-def _log_frequencies(rows: list, languages: list[str], totals: dict[str, float]) -> dict[str, np.ndarray]:
+def _log_frequencies(rows: list, languages: list[str], totals: dict[str, int]) -> tuple[dict[str, int], np.ndarray]:
     place = {lang: i for i, lang in enumerate(languages)}
-    floor = np.log(0.5 / (np.array([totals.get(lang, 0) for lang in languages]) + 1.0))
-    table: dict[str, np.ndarray] = {}
+    index: dict[str, int] = {}
+    for row in rows:
+        index.setdefault(row[1], len(index))
+    counts = np.zeros((len(index), len(languages)))
     for lang, key, n in rows:
-        table.setdefault(key, floor.copy())[place[lang]] = np.log((n + 0.5) / (totals[lang] + 1.0))
-    return table
+        counts[index[key], place[lang]] = n
+    total = np.array([totals.get(lang, 0) for lang in languages])
+    return index, (np.log(counts + 0.5) - np.log(total + 1.0)).astype(np.float32)
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -75,17 +80,18 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     top_grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).collect()
     words.unpersist()
     grams.unpersist()
-    return LanguageModel(languages, _log_frequencies(top_words, languages, word_total),
-                         _log_frequencies(top_grams, languages, gram_total))
+    return LanguageModel(languages, *_log_frequencies(top_words, languages, word_total),
+                         *_log_frequencies(top_grams, languages, gram_total))
 
 
 class _Rows(dict):
     """Word to its row of ``table``; an unseen word gets a row when first asked for."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__((w, i) for i, w in enumerate(model.words))
-        self.grams, self.none = model.grams, np.zeros(len(model.languages))
-        self.table = np.array([*model.words.values(), self.none])
+        super().__init__(model.words)
+        self.grams, self.gram_table = model.grams, model.gram_table
+        self.none = np.zeros((1, len(model.languages)), np.float32)
+        self.table = np.vstack([model.word_table, self.none])
         self.used = self.known = len(model.words)
 
     def back_off(self, word: str) -> np.ndarray:
@@ -94,8 +100,8 @@ class _Rows(dict):
             found = [g for i in range(len(padded) - size + 1)
                      if (g := self.grams.get(padded[i:i + size])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return self.none
+                return self.gram_table[found].mean(axis=0)
+        return self.none[0]
 
     def __missing__(self, word: str) -> int:
         if self.used == len(self.table):
@@ -130,7 +136,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame
             if not words or not languages:
                 return "und", 0.0
             at = [rows[w] for w in words]
-            total = rows.table[at].sum(axis=0)
+            total = rows.table[at].sum(axis=0, dtype=float)
             rows.forget()
             best = int(total.argmax())
             return languages[best], float(1 / np.exp(total - total[best]).sum())

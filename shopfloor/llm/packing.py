@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.common import map_batches, text_bytes
 
 CAPACITY = 1024        # words and document ends in one sequence
-SHARD_PIECES = 20_000  # pieces packed together, on average
+SHARD_PIECES = 5_000   # pieces packed together, on average
 LETTERS = 6            # characters per word, to foresee how many pieces there are
 
 

@@ -70,7 +70,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b).astype(np.int64)
+    # Unsigned, as numpy counts the bits of a negative number's absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
 
 def grow_trees(shard: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

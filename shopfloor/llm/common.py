@@ -13,6 +13,7 @@ from shopfloor.sources.tables import table_path
 
 # Rows a broadcast list of (doc_id, text_key) pairs may hold: about 64 MB in memory.
 BROADCAST_KEYS = 1_000_000
+TEXTS_AT_ONCE = 1_000  # rows whose texts a task holds as Python strings
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,11 +37,12 @@ def bucket(column: str, modulus: int) -> Column:
 
 
 def map_batches(df: DataFrame, schema: str,
-                make: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+                make: Callable[[], Callable[[pa.RecordBatch], list]], rows: int | None = None) -> DataFrame:
     """Run a batch function over ``df`` in its own partitions.
 
     ``make`` is called once per task and returns a function from a record batch
-    to the output columns, in the order of ``schema``.
+    to the output columns, in the order of ``schema``.  ``rows`` bounds how many
+    rows it gets at once, for functions that hold all their texts together.
     """
     target = T._parse_datatype_string(schema)
 
@@ -49,10 +51,10 @@ def map_batches(df: DataFrame, schema: str,
 
         arrow, work = to_arrow_schema(target), None
         for batch in batches:
-            if batch.num_rows:
+            for first in range(0, batch.num_rows, rows or batch.num_rows or 1):
                 work = work or make()
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, type=f.type)
-                           for c, f in zip(work(batch), arrow, strict=True)]
+                           for c, f in zip(work(batch.slice(first, rows)), arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)],
                                                  schema=arrow)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import map_batches, text_bytes
+from shopfloor.llm.common import TEXTS_AT_ONCE, map_batches, text_bytes
 
 CAPACITY = 1024        # words and document ends in one sequence
 SHARD_PIECES = 5_000   # pieces packed together, on average
@@ -136,14 +136,14 @@ def pieces(docs: DataFrame, capacity: int, group: Column, keep: list[str], with_
                         values.append(b" ".join(words[first:first + n]).decode())
                     for column, value in zip(columns, values):
                         column.append(value)
-            rows = batch.take(pa.array(columns[0], pa.int64()))
-            return [*rows.columns[:len(keep) + 2], *columns[1:]]
+            rows = pa.array(columns[0], pa.int64())  # a document's row for each of its pieces, without its text
+            return [*(c.take(rows) for c in batch.columns[:len(keep) + 2]), *columns[1:]]
         return cut
 
     schema = ("".join(f"`{c}` {kinds[c]}, " for c in keep) + "_source string, _group bigint, "
               "piece bigint, first_word bigint, n_tokens bigint" + ", piece_text string" * with_text)
     return map_batches(docs.select(*keep, F.col("source").cast("string").alias("_source"), group.alias("_group"),
-                                   text_bytes().alias("_text")), schema, make)
+                                   text_bytes().alias("_text")), schema, make, TEXTS_AT_ONCE)
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY, group: Column | None = None, with_text: bool = False) -> DataFrame:

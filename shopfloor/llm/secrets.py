@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import bounded_sample, map_batches, whole_text
+from shopfloor.llm.common import TEXTS_AT_ONCE, bounded_sample, map_batches, whole_text
 
 KINDS = ("assign", "access", "hex")
 KEYWORD = r"(password|passwd|secret|token|api_?key)"
@@ -277,7 +277,7 @@ def mask_secrets(docs: DataFrame, model: TagModel | None) -> DataFrame:
             return [texts if i == place else c for i, c in enumerate(batch.columns)]
         return run
 
-    masked = map_batches(docs, ", ".join(f"`{c}` {t}" for c, t in docs.dtypes), make)
+    masked = map_batches(docs, ", ".join(f"`{c}` {t}" for c, t in docs.dtypes), make, TEXTS_AT_ONCE)
     if "n_chars" not in docs.columns:
         return masked
     kind = dict(docs.dtypes)["n_chars"]

@@ -32,7 +32,7 @@ from shopfloor.sources.sinks import materialize
 
 SEED = 42
 SHARD = 4096        # fingerprints in one part of a shard
-FRONTIER = 1 << 21  # query and node pairs looked at together
+FRONTIER = 1 << 18  # query and node pairs looked at together
 
 
 def _shingle_hashes(text: bytes, size: int) -> list[int]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RECIPIENTS = "data-team@example.invalid"
@@ -144,15 +144,18 @@ def late_versions_monthly(feed: DataFrame, amounts: DataFrame, late_days: int =
     )
 
 
-def label_collisions(labels: DataFrame, dimension: str) -> DataFrame:
-    """Labels that become equal once blanks are trimmed and case is folded.
+def label_collisions(rows: DataFrame, dimension: str, key: str, label: Column, parts: list[str]) -> DataFrame:
+    """Report labels that become equal once blanks are trimmed and case is folded.
 
-    ``labels`` has ``(id, label)``.  One row per raw label of a colliding group:
-    ``normalized``, ``label``, ``ids`` carrying it and the group's ``variants``
-    (distinct raw labels) — namesakes the reports merge, or near-namesakes they split.
+    ``label`` is built from the columns ``parts`` of ``rows``; blanks are trimmed
+    around each part.  One row per raw label of a colliding group:
+    ``normalized``, ``label``, ``ids`` (distinct ``key`` values) carrying it and the
+    group's ``variants`` (distinct raw labels) — namesakes the reports merge, or
+    near-namesakes they split.  Rows without a label are left out.
     """
-    keyed = labels.where(F.col("label").isNotNull()).select(
-        "id", "label", F.lower(F.trim(F.col("label"))).alias("normalized"))
+    raw = rows.select(F.col(key).alias("id"), *parts, label.alias("label")).where("label is not null")
+    keyed = raw.withColumns({p: F.trim(p) for p in parts}).select(
+        "id", "label", F.lower(F.trim(label)).alias("normalized"))
     per_label = keyed.groupBy("normalized", "label").agg(F.count_distinct("id").alias("ids"))
     groups = per_label.groupBy("normalized").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("ids").alias("group_ids"))

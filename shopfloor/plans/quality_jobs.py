@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions import person_label
+from shopfloor.functions import person_label, qualified_label
 from shopfloor.operators import quality as q
 from shopfloor.operators.orders import order_amounts
 from shopfloor.sources.sinks import append_rows, replace_table, table_location
@@ -88,14 +88,18 @@ def late_order_versions_monthly(spark: SparkSession, tables_dir: str, late_days:
 
 
 def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store, brand, product and staff labels that collide after trimming blanks and folding case."""
+    """Store, brand, product and staff labels, as the reports show them, that collide after trimming and case folding.
+
+    Stores are named with their state and products with their brand.
+    """
     t = Tables(spark, tables_dir)
+    products = t.products.join(t.brands.select("brand_id", "brand_name"), "brand_id", "left")
     parts = [
-        q.label_collisions(t.stores.select(F.col("store_id").alias("id"), F.col("store_name").alias("label")), "store"),
-        q.label_collisions(t.brands.select(F.col("brand_id").alias("id"), F.col("brand_name").alias("label")), "brand"),
-        q.label_collisions(t.products.select(F.col("product_id").alias("id"),
-                                             F.col("product_name").alias("label")), "product"),
-        q.label_collisions(t.staffs.select(F.col("staff_id").alias("id"), person_label().alias("label")), "staff"),
+        q.label_collisions(t.stores, "store", "store_id", qualified_label("store_name", "state"), ["store_name", "state"]),
+        q.label_collisions(t.brands, "brand", "brand_id", F.col("brand_name"), ["brand_name"]),
+        q.label_collisions(products, "product", "product_id", qualified_label("product_name", "brand_name"),
+                           ["product_name", "brand_name"]),
+        q.label_collisions(t.staffs, "staff", "staff_id", person_label(), ["first_name", "last_name"]),
     ]
     result = parts[0]
     for p in parts[1:]:

@@ -54,10 +54,10 @@ def orphan_keys_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 def integrity_alerts(spark: SparkSession, tables_dir: str,
                      recipients: str = q.DEFAULT_RECIPIENTS) -> DataFrame:
     """Append one alert per failed rule to the alert table and return this run's alerts."""
-    run = uuid.uuid4().hex
+    run = f"run-{uuid.uuid4().hex}"
     alerts = q.integrity_alerts(q.integrity_report(_rules(Tables(spark, tables_dir))), recipients)
     stamped = alerts.withColumn("raised_at", F.current_timestamp()).withColumn("run_id", F.lit(run))
-    table = append_rows(stamped, table_location(spark, tables_dir, "integrity_alerts"))
+    table = append_rows(stamped, table_location(spark, tables_dir, "integrity_alerts"), by="run_id")
     return table.where(F.col("run_id") == run).drop("run_id", "raised_at")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ROOT = "shopfloor"
 # Bumped whenever the layout of written tables or stream state changes, so state
 # written by an older layout is never resumed by newer code.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -76,10 +76,11 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/runs/{run}")
 
 
-def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the parquet table at ``path``; returns the whole table."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def append_rows(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Append ``df`` to the parquet table at ``path``, partitioned by the column ``by``; returns the whole table."""
+    df.write.mode("append").partitionBy(*[by] if by else []).parquet(path)
+    # A partitioned table without rows has no file to take the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ hash, so that each shard sees the same mix of lengths and sources.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.common import TEXTS_AT_ONCE, map_batches, text_bytes
 
+WORD = re.compile(rb"\S+")
 CAPACITY = 1024        # words and document ends in one sequence
 SHARD_PIECES = 5_000   # pieces packed together, on average
 LETTERS = 6            # characters per word, to foresee how many pieces there are
@@ -120,7 +122,8 @@ def pieces(docs: DataFrame, capacity: int, group: Column, keep: list[str], with_
     """Documents cut into pieces of at most ``capacity`` words, the last one with the document's end.
 
     ``first_word`` is the piece's place in the document, from 0.  A text without
-    words is one piece that holds only the end.
+    words is one piece that holds only the end.  The texts of a document's pieces,
+    joined in order, are its text: what stands between two pieces ends the first.
     """
     kinds = dict(docs.dtypes)
 
@@ -128,12 +131,13 @@ def pieces(docs: DataFrame, capacity: int, group: Column, keep: list[str], with_
         def cut(batch):
             columns = [[] for _ in range(5 if with_text else 4)]
             for row, text in enumerate(batch.column(len(keep) + 2)):
-                words = text.as_py().split()
-                for first in range(0, len(words) + 1, capacity):
-                    n = min(capacity, len(words) + 1 - first)
-                    values = [row, first // capacity, first, n]
+                text = text.as_py()
+                places = [*(m.start() for m in WORD.finditer(text)), len(text)]  # of the words and the end
+                cuts = [0, *places[capacity::capacity], len(text)]
+                for piece, first in enumerate(range(0, len(places), capacity)):
+                    values = [row, piece, first, min(capacity, len(places) - first)]
                     if with_text:
-                        values.append(b" ".join(words[first:first + n]).decode())
+                        values.append(text[cuts[piece]:cuts[piece + 1]].decode())
                     for column, value in zip(columns, values):
                         column.append(value)
             rows = pa.array(columns[0], pa.int64())  # a document's row for each of its pieces, without its text

@@ -165,6 +165,17 @@ def test_packing_places_everything_without_conflict(docs, none):
     assert packing.pack(none).count() == 0
 
 
+def test_pieces_joined_are_the_text(spark):
+    texts = ["def f(x):\n    return  x\n\n\tä\r\n", " \n ", "", "one two three", "\n one two three four\n", "a\u00a0b  c d e f g "]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    got = sorted(packing.pack(docs, capacity=3, with_text=True).collect(), key=lambda r: (r.doc_id, r.piece))
+    for i, text in enumerate(texts):
+        own = [r for r in got if r.doc_id == i]
+        assert "".join(r.piece_text for r in own) == text
+        words = [len(r.piece_text.encode().split()) for r in own]
+        assert [r.n_tokens for r in own] == [*words[:-1], words[-1] + 1]
+
+
 def test_shards_are_even_and_numbered(docs, none):
     rows = sharding.with_slots(sharding.assign_shards(docs.where("doc_id <> 105"), 4)).collect()
     by = defaultdict(list)

@@ -4,16 +4,22 @@ The field tags each token as beginning, inside or outside a secret from its
 shape, the words beside it and what the text as a whole looks like, and the
 best tag sequence is found by Viterbi.  It is trained on a bounded sample of
 documents whose tags come from the patterns, with the neighbours hidden from it
-half of the time, so that it also learns secrets by their looks.
+half of the time, so that it also learns secrets by their looks.  As the patterns
+know few forms, each of these documents also gives a line with an invented
+assignment, of a random value or of something harmless.
 
-A run of plain words can't be part of a secret; the chain is decoded between
-such runs, only around tokens that hold a digit or are long.
+The chain is decoded around every token that holds a digit, is long or holds a
+telling word such as ``pwd``, ``key`` or ``bearer``.  Between them are only short
+words without any sign of a secret.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +36,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]+|[^\sA-Za-z0-9+/_.=~-]")
-# Tokens worth decoding: 16 or more such characters in a row with a digit among them.
-UNUSUAL = re.compile(r"(?<![A-Za-z0-9+/_.=~-])(?=[A-Za-z+/_.=~-]*[0-9])[A-Za-z0-9+/_.=~-]{16,}")
+TELLING = r"(?i:pass|pwd|secret|token|key|auth|credential|bearer|private)"
+# Tokens worth decoding around: with a digit, of 16 or more characters, or with a telling word.
+UNUSUAL = re.compile(r"(?<![A-Za-z0-9+/_.=~-])(?:[A-Za-z+/_.=~-]*+[0-9]|[A-Za-z+/_.=~-]{16}"
+                     rf"|[A-Za-z+/_.=~-]*?{TELLING})[A-Za-z0-9+/_.=~-]*")
 REACH = 4               # tokens decoded on either side of an unusual one
 OUTSIDE, BEGIN, INSIDE = range(3)
 TRAINING_ROWS = 10_000  # documents to learn from
 
-WORDS = re.compile(r"(?i)(?:pass|secret|token|key|auth|credential|bearer|private)")
+WORDS = re.compile(TELLING)
 SHAPES = (
     lambda t: len(t) == 1 and not t.isalnum(),
     lambda t: t in ":=",
@@ -49,6 +57,9 @@ SHAPES = (
     lambda t: len(t) >= 16 and _mixed(t) >= 4,
     lambda t: len(t) >= 16 and _mixed(t) >= 8,
     lambda t: any(c.isdigit() for c in t) and any(c.isupper() for c in t) and any(c.islower() for c in t),
+    lambda t: any(c.isdigit() for c in t) and any(c.isalpha() for c in t),
+    lambda t: _case_changes(t) >= 4 and _case_changes(t) * 4 >= len(t),
+    lambda t: "=" in t[1:-1],
     lambda t: t.count(".") >= 2 or t.replace(".", "").replace("-", "").isdigit(),
 )
 
@@ -59,6 +70,12 @@ def _mixed(token: str) -> int:
     return sum(a != b for a, b in zip(kinds, kinds[1:]))
 
 
+def _case_changes(token: str) -> int:
+    """How often small and capital letters take turns."""
+    kinds = [c.isupper() for c in token if c.isalpha()]
+    return sum(a != b for a, b in zip(kinds, kinds[1:]))
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the fixed patterns, by start and then kind."""
     spans = [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)] if "AKIA" in text else []
@@ -70,14 +87,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def features(tokens: list[str], in_code: bool, hide: bool = False) -> np.ndarray:
-    """One row per token: a constant, its shape, both neighbours' shapes, and the text's kind.
+    """One row per token: a constant, the text's kind, a telling word shortly before, and its and its neighbours' shapes.
 
     ``hide`` blanks telling words and neighbours, as training does half of the time.
     """
     own = np.array([[float(f(t)) for f in SHAPES] for t in tokens])
     none = np.zeros((2, len(SHAPES)))
     padded = np.vstack([none, own * (not hide), none])
-    rest = np.column_stack([np.ones(len(tokens)), np.full(len(tokens), float(in_code))])
+    told = [not hide and any(WORDS.search(t) for t in tokens[max(0, i - REACH):i]) for i in range(len(tokens))]
+    rest = np.column_stack([np.ones(len(tokens)), np.full(len(tokens), float(in_code)), told])
     return np.hstack([rest, own, padded[1:-3], padded[:-4], padded[3:-1]])
 
 
@@ -147,20 +165,41 @@ def learned_spans(text: str, model: TagModel) -> list[tuple[int, int]]:
     return found
 
 
+def _invented(text: str) -> tuple[str, list[tuple[int, int]]]:
+    """A line with an assignment among words of ``text``, and where a secret is in it, if it is one."""
+    draw = random.Random(zlib.crc32(text.encode()))
+    words = re.findall(r"[^\W\d_]+", text[:2_000]) or ["none"]
+    some = lambda n: draw.choices(words, k=n)
+    number = str(draw.randint(0, 10 ** draw.randint(1, 10)))
+    secret = draw.random() < 0.5
+    if secret:
+        letters = draw.choice((string.ascii_letters, string.ascii_letters + string.digits, string.ascii_lowercase + string.digits))
+        value = "".join(draw.choices(letters, k=draw.randint(9, 32)))
+    else:
+        value = draw.choice((some(1)[0], some(1)[0], number, "".join(w.capitalize() for w in some(3)), "_".join(some(3)),
+                             ".".join([*some(2), number]), some(1)[0] + number[:2], "https://" + "/".join(some(3)) + number[:1],
+                             f"20{number[:2]}-0{number[:1]}-11"))
+    name = draw.choice(("pwd", "key", "client_key", "auth", "bearer", "Bearer", "passphrase", "privateKey", "credential"))
+    head = " ".join([*some(3), name]) + draw.choice((": ", ":", " = ", "=", " ", '": "', "='"))
+    return " ".join([head + value + draw.choice(("", "", '"', ";", ",")), *some(4)]), [(len(head), len(head + value))] * secret
+
+
 def _examples(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     """Training windows of one text: features and tags, secrets' values tagged by the patterns."""
     values = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     values += [m.span() for pattern in (ACCESS, HEX) for m in pattern.finditer(text)]
-    marks = sorted({a for a, _ in values} | {m.start() for m in UNUSUAL.finditer(text)}
-                   | {m.start() for m in re.finditer(r"[0-9]", text)} | {len(text) // 2})
+    marks = sorted({a for a, _ in values} | {m.start() for m in UNUSUAL.finditer(text)} | {len(text) // 2})
     out, code = [], is_code(text)
-    for i, window in enumerate(w for w in _windows(text, marks)[:40] if w):
+    line, invented = _invented(text)
+    windows = [(w, values, (i + len(text)) % 2) for i, w in enumerate(w for w in _windows(text, marks)[:40] if w)]
+    windows += [(w, invented, False) for w in _windows(line, [m.start() for m in UNUSUAL.finditer(line)])]
+    for window, spans, hide in windows:
         tags, last = [], None
         for token in window:
-            hit = next((v for v in values if v[0] < token.end() and token.start() < v[1]), None)
+            hit = next((v for v in spans if v[0] < token.end() and token.start() < v[1]), None)
             tags.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
             last = hit
-        out.append((features([t[0] for t in window], code, hide=bool((i + len(text)) % 2)), np.array(tags)))
+        out.append((features([t[0] for t in window], code, hide=bool(hide)), np.array(tags)))
     return out
 
 

@@ -148,6 +148,18 @@ def test_secret_patterns_and_masking(spark):
     assert secrets.mask_secrets(rows, None).where("doc_id = 2 and text is null").count() == 1
 
 
+def test_secrets_of_other_forms_are_found(spark):
+    # Made-up credentials.
+    draw = np.random.default_rng(6)
+    prose = ["the", "stone", "river", "walks", "under", "green", "light", "keeps", "going", "along"]
+    rows = [(i, " ".join(draw.choice(prose, 40)) + (f" password: x{i}Yz9Qk" if i % 20 == 0 else f" in {i}.")) for i in range(600)]
+    model = secrets.train(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert secrets.mask_text("use pwd: Tr0ub4dor3x for it", model) == "use pwd: [secret] for it"
+    assert secrets.mask_text("client_key: QwErTyUiOpAsDfGhJkLzXcVb", model) == "client_key: [secret]"
+    for clean in ("the key to the river is green", "call 555-6291 in 2019", "The key: always walk along", rows[1][1]):
+        assert secrets.mask_text(clean, model) == clean
+
+
 def test_packing_places_everything_without_conflict(docs, none):
     got = packing.pack(docs, capacity=100, with_text=True).collect()
     source = {r.doc_id: r.source for r in docs.collect()}

@@ -8,13 +8,15 @@ gives undecided blocks the label of the nearest decided neighbours.
 Page structure comes first: text in menus, headers, footers, sidebars, forms,
 adverts, notices and comments never counts, and where a page marks its article,
 only blocks inside it do: there, what the first pass leaves undecided is good
-unless its neighbours say otherwise.
+unless its neighbours say otherwise.  A class or id name such as ``has-sidebar``
+doesn't exclude an element that holds the page's article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,6 +64,8 @@ class Block:
     linked: int       # characters of link text
     in_article: bool
     excluded: bool    # inside boilerplate
+    named: tuple[int, ...]   # elements around it that only their names mark as boilerplate
+    within: tuple[int, ...]  # article and main elements around it
 
 
 def _words_of(attributes: str) -> set[str]:
@@ -70,20 +74,45 @@ def _words_of(attributes: str) -> set[str]:
 
 
 def _role(name: str, attributes: str) -> str:
-    """What an element says about the text in it: excluded, article or nothing."""
+    """What an element says about the text in it: excluded, named (like boilerplate), article or nothing."""
     if name in BOILERPLATE_TAGS or (attributes and HIDDEN.search(attributes)):
         return "excluded"
     words = _words_of(attributes) if "=" in attributes and name not in ("body", "html", *ARTICLE_TAGS) else set()
     if words & BOILERPLATE_NAMES:
-        return "excluded"
+        return "named"
     return "article" if name in ARTICLE_TAGS or words & ARTICLE_NAMES else ""
 
 
+def _article_wrappers(blocks: list[Block], elements: list[tuple[str, tuple[int, ...]]]) -> set[int]:
+    """Elements that are named like boilerplate, but hold the page's article or main element.
+
+    The main element always counts.  Comments and teasers can be article elements
+    too, so an article counts only if it is longer than all text found without it,
+    and none is outside such elements.
+    """
+    wrappers: set[int] = set()
+    for kind in ("main", "article"):
+        sizes = Counter()
+        for b in blocks:
+            if not b.excluded:
+                sizes.update({e: len(b.text) for e in b.within if elements[e] == (kind, b.named)})
+        if sizes:
+            best = min(sizes, key=lambda e: (len(set(elements[e][1]) - wrappers), -sizes[e]))
+            seen = [b for b in blocks if not b.excluded and wrappers.issuperset(b.named)]
+            found = sum(len(b.text) for b in [b for b in seen if b.in_article] or seen)
+            if kind == "main" or sizes[best] > found:
+                wrappers.update(elements[best][1])
+    return wrappers
+
+
 def split_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; inline elements don't end a block."""
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
+    elements: list[tuple[str, tuple[int, ...]]] = []  # article and main ones, with the named ones around them
+    named: tuple[int, ...] = ()
+    within: tuple[int, ...] = ()
     linked = links = excluded = article = at = 0
 
     def add(text: str) -> None:
@@ -97,7 +126,7 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, min(linked, len(text)), article > 0, excluded > 0))
+            blocks.append(Block(text, min(linked, len(text)), article > 0, excluded > 0, named, within))
         parts.clear()
         linked = 0
 
@@ -122,12 +151,22 @@ def split_blocks(page: str) -> list[Block]:
                 opened, ended = stack.pop()
                 excluded -= ended == "excluded"
                 article -= ended == "article"
+                named = named[:-1] if ended == "named" else named
+                within = within[:-1] if opened in ARTICLE_TAGS and ended == "article" else within
         if not tag["close"] and name not in VOID and not tag["attributes"].endswith("/"):
             stack.append((name, role))
             excluded += role == "excluded"
             article += role == "article"
+            if role == "named":
+                named += (at,)
+            elif role == "article" and name in ARTICLE_TAGS:
+                within += (len(elements),)
+                elements.append((name, named))
     add(page[at:])
     end_block()
+    wrappers = _article_wrappers(blocks, elements) if any(around for _, around in elements) else set()
+    for block in blocks:
+        block.excluded |= not wrappers.issuperset(block.named)
     return blocks
 
 

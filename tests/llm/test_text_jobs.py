@@ -232,3 +232,16 @@ def test_article_without_its_surroundings():
             "<h1>A &amp; B</h1><p>One\n <b>two</b><br>three<p>Short.<div id=comments>I like it</div></article><footer>&copy;</footer>")
     assert extract.main_text(page) == "A & B\nOne two three\nShort."
     assert extract.main_text("") == ""
+
+
+def test_article_in_a_wrapper_named_like_boilerplate():
+    article = "<article><h1>Title</h1><p>" + "This is the text of the article. " * 5 + "</p></article>"
+    want = "Title\n" + ("This is the text of the article. " * 5).strip()
+    comments = "<div id='comments'>" + "<article><p>I like it, and so do you.</p></article>" * 9 + "</div>"
+    for page in ("<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>More of it</div></div>",
+                 "<div class='has-sidebar'>{}</div><p>Imprint</p>", "<main><div id='with-menu'>{}</div></main>"):
+        assert extract.main_text(page.format(article)) == want
+        assert extract.main_text(page.format(article + comments)) == want
+    plain = "<div><p>" + "This is the text of a post. " * 5 + "</p></div>"
+    assert extract.main_text(plain + comments) == ("This is the text of a post. " * 5).strip()
+    assert extract.main_text("<div class='sidebar'><main></main></div>") == ""

@@ -138,9 +138,13 @@ def clause_weight(words: list[str], cues: dict[str, float]) -> float:
 
 
 def _finder(cues: dict[str, float]) -> re.Pattern | None:
-    """Matches every word that may carry weight, so that other clauses can be passed over."""
-    marks = [re.escape(c[:-1]) if c.endswith("*") else re.escape(c) + r"\b" for c in sorted(cues)]
-    return re.compile(r"\b(?:" + "|".join([*marks, *(t + r"\b" for t in sorted(THREATS))]) + ")")
+    """Matches every word that may carry weight, so that other clauses can be passed over.
+
+    Words end where those of ``WORD`` do: at digits and underscores too.
+    """
+    begin, end = r"(?<![^\W\d_])(?=[^\W\d_])", r"(?![^\W\d_])"
+    marks = [re.escape(c[:-1]) if c.endswith("*") else re.escape(c) + end for c in sorted(cues)]
+    return re.compile(begin + "(?:" + "|".join([*marks, *(t + end for t in sorted(THREATS))]) + ")")
 
 
 def _evidence(text: str, cues: dict[str, float], finder: re.Pattern) -> tuple[float, float]:

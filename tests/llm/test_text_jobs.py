@@ -123,6 +123,14 @@ def test_clause_grammar_weighs_context():
     assert weigh("kill") == 0 and weigh("kill them") > 0
 
 
+def test_insults_are_found_beside_digits_and_underscores():
+    cues = {"zorgle": 4.0, "grum*": 3.0}  # made-up insults
+    weigh = lambda text: toxicity._evidence(text, cues, toxicity._finder(cues))[0]
+    assert weigh("a _zorgle_ here") == weigh("a zorgle2") == weigh("a 4zorgle") == weigh("a zorgle") == 4.0
+    assert weigh("so _grumbol_") == 3.0 and weigh("_you_ I _kill_") > 0
+    assert weigh("azorgle zorgles agrum") == 0
+
+
 def test_toxicity_is_learned(spark):
     # Made-up insult "zorgle" in every fifth text.
     draw = np.random.default_rng(1)

@@ -49,7 +49,12 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
-def _log_frequencies(rows: list, languages: list[str], totals: dict[str, int]) -> tuple[dict[str, int], np.ndarray]:
+def _log_frequencies(rows: list, languages: list[str], totals: dict[str, int],
+                     kinds: int) -> tuple[dict[str, int], np.ndarray]:
+    """Rows and table of log frequencies, each of the ``kinds`` keys of all languages counted half a time more.
+
+    So a language's frequencies add up to one, and an unseen key doesn't speak for the language with the least text.
+    """
     place = {lang: i for i, lang in enumerate(languages)}
     index: dict[str, int] = {}
     for row in rows:
@@ -58,7 +63,7 @@ def _log_frequencies(rows: list, languages: list[str], totals: dict[str, int]) -
     for lang, key, n in rows:
         counts[index[key], place[lang]] = n
     total = np.array([totals.get(lang, 0) for lang in languages])
-    return index, (np.log(counts + 0.5) - np.log(total + 1.0)).astype(np.float32)
+    return index, (np.log(counts + 0.5) - np.log(total + 0.5 * kinds)).astype(np.float32)
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -76,12 +81,13 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     word_total = {r[0]: r[1] for r in words.groupBy("lang").agg(F.sum("n")).collect()}
     gram_total = {r[0]: r[1] for r in grams.groupBy("lang").agg(F.sum("n")).collect()}
     languages = sorted(word_total)
+    n_words, n_grams = (t.select(c).distinct().count() for t, c in ((words, "word"), (grams, "gram")))
     top_words = words.orderBy(F.desc("n"), "lang", "word").limit(MODEL_WORDS).collect()
     top_grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).collect()
     words.unpersist()
     grams.unpersist()
-    return LanguageModel(languages, *_log_frequencies(top_words, languages, word_total),
-                         *_log_frequencies(top_grams, languages, gram_total))
+    return LanguageModel(languages, *_log_frequencies(top_words, languages, word_total, n_words),
+                         *_log_frequencies(top_grams, languages, gram_total, n_grams))
 
 
 class _Rows(dict):

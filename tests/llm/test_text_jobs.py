@@ -115,6 +115,18 @@ def test_language_and_its_limits(docs, none):
     assert langid.predict(docs, langid.train(none), ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_rare_language_does_not_take_texts_of_a_frequent_one(spark):
+    # Made-up languages; one has 200 times the documents of the other.
+    draw = np.random.default_rng(4)
+    words = {lang: ["".join(draw.choice(list("abcdefghijklmnop"), 7)) for _ in range(300)] for lang in ("aa", "bb")}
+    text = lambda lang: " ".join(draw.choice(words[lang], 30))
+    rows = [(i, lang, text(lang)) for i, lang in enumerate(["aa"] * 400 + ["bb"] * 2)]
+    model = langid.train(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"))
+    new = spark.createDataFrame([(i, text("aa")) for i in range(50)] + [(50, rows[-1][2])], "doc_id bigint, text string")
+    got = {r.doc_id: r.lang_pred for r in langid.predict(new, model, ["doc_id"]).collect()}
+    assert got == dict.fromkeys(range(50), "aa") | {50: "bb"}
+
+
 def test_clause_grammar_weighs_context():
     cues = {"fool": 4.0, "grum*": 3.0}
     weigh = lambda text: toxicity.clause_weight(text.split(), cues)

@@ -25,7 +25,7 @@ from shopfloor.llm.common import TEXTS_AT_ONCE, map_batches, text_bytes
 
 WORD = re.compile(rb"\S+")
 CAPACITY = 1024        # words and document ends in one sequence
-SHARD_PIECES = 5_000   # pieces packed together, on average
+SHARD_PIECES = 20_000  # pieces packed together, on average
 LETTERS = 6            # characters per word, to foresee how many pieces there are
 
 
@@ -96,24 +96,28 @@ def _solve(capacity: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
-        def solved() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            bins, starts = pack_shard(*(rows.column(c).to_pylist() for c in ("n_tokens", "_source", "_group")), capacity)
-            return pa.RecordBatch.from_arrays(
-                [*rows.columns[:width], pa.array(bins, pa.int64()), pa.array(starts, pa.int64())],
-                names=[*rows.schema.names[:width], "bin", "start"])
+        def solved() -> Iterator[pa.RecordBatch]:
+            bins, starts = pack_shard(*([v for b in held for v in b.column(c).to_pylist()]
+                                        for c in ("n_tokens", "_source", "_group")), capacity)
+            first = 0
+            while held:  # as they came, so that no text is copied
+                rows = held.pop(0)
+                end = first + rows.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:width], pa.array(bins[first:end], pa.int64()), pa.array(starts[first:end], pa.int64())],
+                    names=[*rows.schema.names[:width], "bin", "start"])
+                first = end
 
         for batch in batches:
             while batch.num_rows:
                 shards = batch.column("shard").to_numpy()
                 if held and held[-1].column("shard")[0].as_py() != shards[0]:
-                    yield solved()
-                    held.clear()
+                    yield from solved()
                 end = int(shards.searchsorted(shards[0], "right"))
                 held.append(batch.slice(0, end))
                 batch = batch.slice(end)
         if held:
-            yield solved()
+            yield from solved()
 
     return run
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.sources.sinks import shared_dir
 from shopfloor.sources.tables import table_path
 
 # Rows a broadcast list of (doc_id, text_key) pairs may hold: about 64 MB in memory.
@@ -61,15 +64,37 @@ def map_batches(df: DataFrame, schema: str,
     return df.mapInArrow(run, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as compressed columns to the shared folder and read back, its lineage cut.
+
+    For results too large for a checkpoint, which keeps rows uncompressed.
+    """
+    path = f"{shared_dir(df.sparkSession)}/text-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def finite_vector(column: str = "embedding") -> Column:
+    """Whether a vector is there and holds only finite numbers."""
+    x = F.col(column)
+    return x.isNotNull() & F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """A list column as rows of ``width`` numbers; shorter lists are filled up with zeros."""
+    flat, lengths = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().to_numpy()
+    if (lengths == width).all():
+        return flat.reshape(len(column), width)
+    out = np.zeros((len(column), width), flat.dtype)
+    out[np.arange(width) < lengths[:, None]] = flat
+    return out
+
+
 def text_key() -> Column:
     """With ``doc_id`` this identifies a document row; repeated rows share it."""
     return F.xxhash64(F.col("text"))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"_id": F.col("doc_id"), "_key": text_key()})
-
-
 def _match(docs: DataFrame, keys: DataFrame, how: str, small: bool) -> DataFrame:
     keys = keys.select(F.col("doc_id").alias("_rid"), F.col("text_key").alias("_rkey"))
     keys = F.broadcast(keys) if small else keys.hint("shuffle_hash")
@@ -92,11 +117,15 @@ def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _match(docs, keys, "left_semi", keys.count() <= BROADCAST_KEYS)
 
 
+def sample_limit(rows: int, limit: int) -> int:
+    """Hashes from 0 to ``2 ** 62`` below which about ``limit`` of ``rows`` rows lie, and at least one."""
+    return max(1, (limit << 62) // max(rows, limit, 1))
+
+
 def bounded_sample(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """About ``limit`` of ``rows`` at most, picked by a hash of ``column``; all rows if there are fewer.
 
     For fitting classifiers only.  The same ids are picked on every run.
     """
-    share = min(1.0, limit / max(1, rows.count()))
-    spread = F.pmod(F.xxhash64(F.col(column)), F.lit(1 << 20))
-    return rows if share == 1.0 else rows.where(spread < int(share * (1 << 20)))
+    spread = F.shiftrightunsigned(F.xxhash64(F.col(column)), 2)
+    return rows.where(spread < sample_limit(rows.count(), limit))

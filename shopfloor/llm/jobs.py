@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import decontaminate, extract, langid, lm, nearest, packing, secrets, sharding, simhash, toxicity
+from shopfloor.llm import (
+    alignment, decontaminate, extract, langid, lm, nearest, packing, secrets, sharding, simhash, toxicity,
+    vector_graphs, whitening,
+)
 from shopfloor.llm.common import bucket, read_raw
 
 
@@ -74,3 +77,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return nearest.nearest(read_raw(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in each document, and how usual its pairs are."""
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(read_raw(spark, tables_dir, "documents"))
+    counted = alignment.with_pair_counts(aligned.withColumn("groups_sha256", groups).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's coordinates along the sixteen strongest components, scaled to variance one."""
+    return whitening.whiten(read_raw(spark, tables_dir, "embeddings"), components=16)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates each vector has, and the smallest id of its group."""
+    return vector_graphs.near_duplicate_vectors(read_raw(spark, tables_dir, "embeddings"), least=0.95)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.common import map_batches, only, text_bytes, text_key, without
-from shopfloor.llm.components import connected_components
+from shopfloor.llm.components import connected_components, merge_labels
 from shopfloor.sources.sinks import materialize
 
 SEED = 42
@@ -98,17 +98,6 @@ def grow_trees(shard: np.ndarray, fp: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return root, edges[order], (np.concatenate(children) if children else edges)[order]
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    while len(a):
-        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-        apart = low != high
-        a, b = a[apart], b[apart]
-        np.minimum.at(label, high[apart], low[apart])
-        while not np.array_equal(label, up := label[label]):
-            label = up
-    return label
-
-
 def link_shards(shard: np.ndarray, fp: np.ndarray, radius: int) -> np.ndarray:
     """Per row the first row of its shard that it reaches over links of at most ``radius`` bits."""
     root, edges, children = grow_trees(shard, fp)
@@ -121,7 +110,7 @@ def link_shards(shard: np.ndarray, fp: np.ndarray, radius: int) -> np.ndarray:
             continue
         far = _distance(fp[query], fp[node])
         near = (far <= radius) & (query != node)
-        label = _merge(label, query[near], node[near])
+        label = merge_labels(label, query[near], node[near])
         low = np.searchsorted(edges, node * 65 + np.maximum(far - radius, 0))
         n = np.searchsorted(edges, node * 65 + np.minimum(far + radius, 64), "right") - low
         if n.sum():

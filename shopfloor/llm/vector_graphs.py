@@ -238,10 +238,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     shards = max(LEAST_SHARDS, -(-total // SHARD))
     built = stored(classes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards))).groupBy("shard").applyInArrow(
         _build(width, least), "shard bigint, nodes binary, copies binary, vectors binary, levels array<binary>, beam bigint"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))
     asking = built.select(F.col("nodes").alias("asking"), F.col("vectors").alias("queries"),
-                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard"))
-    met = stored(map_batches(asking.join(built, "shard").drop("shard"), "node bigint, root bigint, n bigint",
-                             _meet(width, least), rows=1))
+                          F.col("shard").alias("asker"), F.explode(every).alias("shard"))
+    asked = built.withColumn("asker", F.explode(every))  # each two shards meet in a row, and so in a task, of their own
+    met = stored(map_batches(asking.join(asked, ["asker", "shard"]).drop("asker", "shard"),
+                             "node bigint, root bigint, n bigint", _meet(width, least), rows=1))
     links = met.groupBy("node").agg(F.sum("n").alias("n"))
     roots = connected_components(met.select(F.col("node").alias("a"), F.col("root").alias("b")))
     grouped = (classes.join(links, "node", "left").join(roots, "node", "left")

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import month_end, ratio2, round_whole
-from shopfloor.operators.orders import COMPLETED, REJECTED, current_orders, order_product_sums
+from shopfloor.operators.baskets import product_pairs
+from shopfloor.operators.hierarchy import team_totals
+from shopfloor.operators.orders import COMPLETED, REJECTED, current_orders, order_amounts, order_product_sums
 from shopfloor.operators.orders import order_totals as _order_totals
+from shopfloor.operators.revisions import amounts_as_reported
 from shopfloor.operators.sales import (
     VALUED_COLUMNS, attach_leaders, customer_months, flag_delayed, labelled_sales, monthly_figures,
     rank_managers, rank_products, rank_stores, valued_current_orders,
 )
 from shopfloor.operators.sales import lost_customer_months as _lost_customer_months
 from shopfloor.operators.trends import lost_sales_ratio, vs_trailing_average, year_over_year, year_to_date
+from shopfloor.sources.sinks import materialize
 from shopfloor.sources.tables import Tables
 
 LABEL_COLUMNS = ["order_status", "order_date", "staff_id", "store_id"]
@@ -261,3 +265,34 @@ def state_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("state", "month")
         .agg(F.sum("amount").alias("amount"), F.sum("orders").cast("bigint").alias("orders"))
     )
+
+
+# --------------------------------------------------------------------------- teams, past reports, baskets
+
+
+def staff_hierarchy_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per month of every staff member and of everyone who reports up to them."""
+    t = Tables(spark, tables_dir)
+    sold = valued_current_orders(t.store_orders, t.order_lines, columns=["order_status", "order_date", "staff_id"]) \
+        .where(F.col("order_status") == COMPLETED)
+    own = materialize(sold.groupBy("staff_id", month_end("order_date").alias("month")).agg(F.sum("amount").alias("amount")))
+    teams = team_totals(own, t.staffs, ["month"]).withColumnRenamed("amount", "team_amount")
+    return teams.join(own.withColumnRenamed("amount", "own_amount"), ["staff_id", "month"], "left").select(
+        "staff_id", "month", "own_amount", "team_amount")
+
+
+def monthly_amounts_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the monthly report said about each month at every later month end.
+
+    Shows how much late arrivals and changes of status have moved a month's figures.
+    """
+    t = Tables(spark, tables_dir)
+    return amounts_as_reported(t.store_orders, order_amounts(t.order_lines))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, one_in: int = 50_000) -> DataFrame:
+    """Pairs of products in at least one of ``one_in`` completed orders, and how far beyond chance."""
+    t = Tables(spark, tables_dir)
+    completed = current_orders(t.store_orders, columns=["order_status"]).where(F.col("order_status") == COMPLETED)
+    bought = t.order_lines.select("order_id", "product_id").where("product_id is not null").distinct()
+    return product_pairs(bought.join(completed.select("order_id"), "order_id"), one_in)

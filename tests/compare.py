@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "brands", "stores", "staffs", "products", "holidays", "customers",
-    "store_orders", "order_lines", "clock_entries",
+    "store_orders", "order_lines", "order_refunds", "clock_entries",
 ]
 
 

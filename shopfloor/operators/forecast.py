@@ -11,10 +11,10 @@ are attached; every window afterwards runs over one row per store and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions import div_half_away, round_whole
+from shopfloor.functions import div_half_away, month_index, round_whole
 from shopfloor.operators.calendar import calendar_for_years, working_day_progress
 from shopfloor.operators.orders import COMPLETED, distinct_lines, with_line_amount
 
@@ -161,3 +161,50 @@ def run_rate_backtest(daily: DataFrame, holidays: DataFrame, dates: DataFrame |
         "store", "date", forecast.alias("month_forecast"), "month_total",
         (forecast - F.col("month_total")).alias("error"),
     )
+
+
+LOOK_BACK = 24    # months whose errors tell how wide a range has to be
+TAIL = 0.075      # share of past errors left out on either side; see forecast_ranges
+
+
+def _past_errors(rated: DataFrame, spread: Column) -> DataFrame:
+    """Lowest and highest usual error ``(m, month_elapsed, least, most)`` as each month ``m`` begins.
+
+    An error is the month's total less its forecast, in units of ``spread``.
+    Errors are counted in steps of a tenth, so that a month leaves a bounded
+    number of rows, which are then copied to the months that look back on it.
+    Days with one working day more or less gone count as well.
+    """
+    counted = (
+        rated.select("m", "month_elapsed", F.round((F.col("month_total") - F.col("month_forecast")) / spread, 1).alias("error"))
+        .where("error is not null").groupBy("m", "month_elapsed", "error").agg(F.count("*").alias("n"))
+    )
+    near = F.array(*[F.col("month_elapsed") + step for step in (-1, 0, 1)])
+    return (
+        counted.select(F.explode(F.sequence(F.col("m") + 1, F.col("m") + LOOK_BACK)).alias("m"), near.alias("near"), "error", "n")
+        .select("m", F.explode("near").alias("month_elapsed"), "error", "n")
+        .groupBy("m", "month_elapsed")
+        .agg(F.percentile("error", F.lit(TAIL), F.col("n")).alias("least"),
+             F.percentile("error", F.lit(1 - TAIL), F.col("n")).alias("most"))
+    )
+
+
+def forecast_ranges(daily: DataFrame, holidays: DataFrame, start: str, dates: DataFrame | None = None) -> DataFrame:
+    """``(store, date, month_forecast, low, high)`` from ``start`` on: the range holds the month's total four times in five.
+
+    The range comes from how far the same forecasts were off in earlier months
+    at the same stage of the month.  A store's sales are a sum over many orders,
+    so errors grow as the square root of its size, which lets large and small
+    stores learn from each other.  Days of one month err alike, so the errors
+    seen are few and a little too narrow; somewhat less than a tenth is left out
+    on either side to make up for that.  Without earlier months there is no range.
+    """
+    forecast = F.col("mtd") + run_rate("mtd", "month_remaining", "month_elapsed")
+    spread = F.sqrt(F.greatest(F.abs("month_forecast"), F.lit(1)))
+    rated = backtest_rows(daily, holidays, dates).withColumns({"month_forecast": forecast, "m": month_index("date")})
+    ranged = (
+        rated.where(F.col("date") >= F.lit(start).cast("date"))
+        .join(_past_errors(rated, spread), ["m", "month_elapsed"], "left")
+    )
+    low, high = (F.round(F.col("month_forecast") + F.col(error) * spread).cast("bigint") for error in ("least", "most"))
+    return ranged.select("store", "date", "month_forecast", low.alias("low"), high.alias("high"))

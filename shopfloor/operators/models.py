@@ -1,18 +1,17 @@
-"""Learned forecasts with Spark MLlib: order rejection risk and store month-end sales.
+"""Learned forecasts: order rejection risk and store month-end sales.
 
 Features are built with DataFrame aggregates and windows over small per-customer
-or per-store-day rows; training and scoring run as distributed MLlib jobs.
+or per-store-day rows; training and scoring run as distributed jobs.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import month_index
@@ -23,6 +22,8 @@ REJECTION_FEATURES = [
     "month_of_year", "weekday",
 ]
 
+LEARNED_AUC = 0.55  # ranking held-back orders better than this counts as having learned something
+
 
 def rejection_features(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Per current order: value, size, promised lead time and the customer's earlier record.
@@ -88,60 +89,90 @@ def rejection_auc(features: DataFrame, seed: int = 17, test_fraction: float = 0.
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
-def score_open_orders(model, features: DataFrame) -> DataFrame:
-    """``(order_id, customer_id, store_id, order_date, order_status, rejection_risk)`` for open orders."""
+def rejection_risks(features: DataFrame) -> DataFrame:
+    """``(order_id, customer_id, store_id, order_date, order_status, rejection_risk, learned)`` for open orders.
+
+    The model is first tried on decided orders held back from it.  Where it ranks
+    them no better than chance would, nothing was learned: every open order gets
+    the share of decided orders that were rejected, and ``learned`` is false.
+    """
     open_orders = features.where(F.col("order_status").isin(PENDING, PROCESSING))
-    return model.transform(open_orders).select(
-        "order_id", "customer_id", "store_id", "order_date", "order_status",
-        vector_to_array("probability")[1].alias("rejection_risk"))
+    decided = features.where(F.col("order_status").isin(COMPLETED, REJECTED))
+    rejected = F.col("order_status") == REJECTED
+    share, outcomes = decided.agg(F.avg(rejected.cast("double")), F.count_distinct(rejected)).first()
+    learned = outcomes == 2 and rejection_auc(features) >= LEARNED_AUC
+    if learned:
+        scored = train_rejection_model(features).transform(open_orders) \
+            .withColumn("rejection_risk", vector_to_array("probability")[1])
+    else:
+        scored = open_orders.withColumn("rejection_risk", F.lit(share).cast("double"))
+    return scored.select("order_id", "customer_id", "store_id", "order_date", "order_status", "rejection_risk",
+                         F.lit(learned).alias("learned"))
 
 
-MONTH_END_FEATURES = ["elapsed_share", "inverse_elapsed_share", "month_elapsed", "month_remaining"]
+# How much the month before may count, as shares of a store's usual month; 0 is the plain run rate.
+TRUST_IN_PAST = (0.0, 0.003, 0.01, 0.03, 0.1, 0.3)
 
 
 def month_end_training_rows(backtest_rows: DataFrame) -> DataFrame:
-    """Store-days with working-day shares and the plain run-rate forecast.
+    """Store-days with the plain run-rate forecast and the store's daily rate in the month before.
 
-    The label is the ratio of the month's total to its month-to-date sales, so one
-    model serves stores of every size; ``run_rate_forecast`` is the baseline it
-    should beat.
+    ``past_rate`` is sales a working day in the store's last earlier month with
+    orders, ``usual`` the mean total of those months over all stores.
     """
     days = F.col("month_elapsed") + F.col("month_remaining")
-    share = F.try_divide(F.col("month_elapsed").cast("double"), days.cast("double"))
+    months = (
+        backtest_rows.groupBy("store", month_index("date").alias("m"))
+        .agg(F.first("month_total").alias("total"), F.first(days).alias("days"))
+    )
+    earlier = Window.partitionBy("store").orderBy("m")
+    past = months.select("store", "m", F.lag(F.try_divide("total", "days")).over(earlier).alias("past_rate"),
+                         F.lag("total").over(earlier).alias("past_total"))
+    per_month = past.groupBy("m").agg(F.avg("past_total").alias("usual"))
     return (
-        backtest_rows.withColumn("elapsed_share", share)
-        .withColumn("inverse_elapsed_share", F.try_divide(F.lit(1.0), share))
-        .withColumn("ratio", F.try_divide(F.col("month_total").cast("double"), F.col("mtd").cast("double")))
-        .withColumn("run_rate_forecast",
-                    F.coalesce(F.col("mtd") + F.try_divide(F.col("mtd") * F.col("month_remaining"), F.col("month_elapsed")),
-                               F.col("mtd"), F.lit(0)).cast("double"))
+        backtest_rows.withColumn("m", month_index("date"))
+        .join(past.drop("past_total"), ["store", "m"], "left")
+        .join(per_month, "m", "left")
+        .withColumn("run_rate_forecast", month_end_estimate(0.0))
     )
 
 
-def train_month_end_model(rows: DataFrame):
-    """Linear model of total/month-to-date from how far into the month's working days a day is."""
-    assembled = VectorAssembler(inputCols=MONTH_END_FEATURES, outputCol="features")
-    # Weighted by month-to-date sales, so days that carry money dominate the fit.
-    lr = LinearRegression(featuresCol="features", labelCol="ratio", predictionCol="predicted_ratio",
-                          weightCol="weight", regParam=0.01)
-    usable = F.col("ratio").isNotNull() & (F.col("mtd") > 0) & (F.col("month_elapsed") > 0)
-    weighted = rows.where(usable).withColumn("weight", F.col("mtd").cast("double"))
-    return Pipeline(stages=[assembled, lr]).fit(weighted)
+def month_end_estimate(trust: float) -> Column:
+    """Month-to-date plus the working days left at a rate between this month's and the last one's.
+
+    This month's rate counts by what has been sold, the last one's by ``trust``
+    times a usual month, so it fades as the month goes on and in large stores.
+    """
+    sold = F.greatest(F.coalesce("mtd", F.lit(0)), F.lit(0)).cast("double")
+    own = F.coalesce(F.try_divide(F.coalesce("mtd", F.lit(0)), F.col("month_elapsed")), F.lit(0.0))
+    past = F.coalesce("past_rate", own)
+    weight = F.lit(trust) * F.coalesce("usual", F.lit(0.0))
+    rate = F.coalesce(F.try_divide(own * sold + past * weight, sold + weight), own)
+    return F.coalesce("mtd", F.lit(0)) + rate * F.coalesce("month_remaining", F.lit(0))
 
 
-def predict_month_end(model, rows: DataFrame) -> DataFrame:
-    """Adds ``prediction``: the predicted month total, month-to-date times the predicted ratio.
+def train_month_end_model(rows: DataFrame) -> float:
+    """How much to trust the month before: the choice that does best in the quarter that suits it least.
 
-    Every row gets one.  Before the month's first working day there is nothing
-    to scale up from, so the prediction is the month-to-date amount.
+    The plain run rate is among the choices, so another one is only taken if it
+    was better in every quarter seen.
     """
-    known = rows.fillna(0.0, MONTH_END_FEATURES)
-    ratio = F.when(F.col("month_elapsed") > 0, F.col("predicted_ratio")).otherwise(1.0)
-    return model.transform(known).withColumn("prediction", F.coalesce("mtd", F.lit(0)) * ratio)
+    errors = (
+        rows.where("month_total is not null and month_elapsed > 0")
+        .groupBy(F.floor(F.col("m") / 3).alias("quarter"))
+        .agg(*[F.sum(F.abs(month_end_estimate(trust) - F.col("month_total"))).alias(str(i))
+               for i, trust in enumerate(TRUST_IN_PAST)])
+    ).drop("quarter").collect()  # one row a quarter
+    worst = [max((row[i] / row[0] for row in errors if row[0]), default=1.0) for i in range(len(TRUST_IN_PAST))]
+    return TRUST_IN_PAST[worst.index(min(worst))]
+
+
+def predict_month_end(trust: float, rows: DataFrame) -> DataFrame:
+    """Adds ``prediction``, the expected month total, to every row."""
+    return rows.withColumn("prediction", month_end_estimate(trust))
 
 
-def month_end_mae(model, rows: DataFrame, column: str = "prediction") -> float:
+def month_end_mae(trust: float, rows: DataFrame, column: str = "prediction") -> float:
     """Mean absolute error of ``column`` (the model, or ``run_rate_forecast``) against the totals."""
-    scored = predict_month_end(model, rows.where(F.col("month_total").isNotNull()))
-    return RegressionEvaluator(labelCol="month_total", predictionCol=column, metricName="mae").evaluate(
-        scored.withColumn("month_total", F.col("month_total").cast("double")))
+    known = predict_month_end(trust, rows.where("month_total is not null"))
+    return known.agg(F.avg(F.abs(F.col(column) - F.col("month_total")))).first()[0]

@@ -206,3 +206,9 @@ def run_rate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-end run-rate forecast made on each store order day against the actual month."""
     t = Tables(spark, tables_dir)
     return fc.run_rate_backtest(_daily(t), t.holidays, _order_dates(t))
+
+
+def run_rate_forecast_ranges(spark: SparkSession, tables_dir: str, start: str = "2018-01-01") -> DataFrame:
+    """The month-end forecast made on each store order day, with a range that holds four times in five."""
+    t = Tables(spark, tables_dir)
+    return fc.forecast_ranges(_daily(t).where("store is not null"), t.holidays, start, _order_dates(t))

@@ -49,14 +49,12 @@ def _rejection_features(t: Tables) -> DataFrame:
 
 
 def order_rejection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train a rejection classifier on decided orders and score every open order's risk."""
-    features = _rejection_features(Tables(spark, tables_dir)).cache()
-    model = models.train_rejection_model(features)
-    return models.score_open_orders(model, features)
+    """Every open order's risk of being rejected, learned from decided orders, and whether anything was learned."""
+    return models.rejection_risks(_rejection_features(Tables(spark, tables_dir)).cache())
 
 
 def store_month_end_model(spark: SparkSession, tables_dir: str, before: str = CUT_OFF) -> DataFrame:
-    """Learn month-end totals from month-to-date sales and working days; predict each store's month.
+    """Learn how far to trust this month's sales over the last month's; predict each store's month end.
 
     Trained on store days of the months before the cut-off's month (their totals
     are known); applied to each store's last order day before the cut-off.

@@ -13,7 +13,7 @@ from compare import duck
 from shopfloor.operators import forecast as fc
 from shopfloor.operators import models
 from shopfloor.operators.orders import current_orders
-from shopfloor.plans import model_jobs
+from shopfloor.plans import calendar_jobs, model_jobs
 from shopfloor.sources.tables import Tables
 
 EXACT = """
@@ -94,15 +94,44 @@ def test_rejection_scores_every_open_order(spark, data_root):
     scored = model_jobs.order_rejection_model(spark, folder)
     open_orders = current_orders(Tables(spark, folder).store_orders).where(F.col("order_status").isin(1, 2))
     assert scored.count() == open_orders.count()
-    assert scored.where((F.col("rejection_risk") < 0) | (F.col("rejection_risk") > 1)).count() == 0
+    assert scored.where("rejection_risk is null or rejection_risk not between 0 and 1").count() == 0
 
 
-def test_month_end_model_is_close_to_the_run_rate_on_held_out_months(spark, data_root):
-    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+def test_rejection_scores_admit_that_nothing_was_learned(spark, data_root):
+    # Rejections are random in these tables, so no model can rank them.
+    scored = model_jobs.order_rejection_model(spark, os.path.join(data_root, "sf0.01"))
+    assert [r.learned for r in scored.select("learned").distinct().collect()] == [False]
+    assert scored.select("rejection_risk").distinct().count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_month_end_model_beats_the_run_rate_on_held_out_months(spark, data_root, folder):
+    t = Tables(spark, os.path.join(data_root, folder))
     daily = fc.daily_store_sales(current_orders(t.store_orders), t.order_lines, t.stores)
-    rows = models.month_end_training_rows(fc.backtest_rows(daily, t.holidays)).cache()
-    train, test = rows.where(F.col("date") < "2017-06-01"), rows.where(F.col("date") >= "2017-06-01")
-    model = models.train_month_end_model(train)
-    learned = models.month_end_mae(model, test)
-    baseline = models.month_end_mae(model, test, "run_rate_forecast")
-    assert learned <= 1.25 * baseline
+    rows = models.month_end_training_rows(fc.backtest_rows(daily, t.holidays)).where("month_elapsed > 0").cache()
+    for start in ("2017-03-01", "2017-06-01"):
+        trust = models.train_month_end_model(rows.where(F.col("date") < start))
+        later = rows.where(F.col("date") >= start)
+        assert models.month_end_mae(trust, later) < models.month_end_mae(trust, later, "run_rate_forecast")
+
+
+def test_forecast_ranges_hold_four_times_in_five(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    ranges = calendar_jobs.run_rate_forecast_ranges(spark, folder)
+    actual = calendar_jobs.run_rate_backtest(spark, folder).where("store is not null and date >= '2018-01-01'")
+    pairs = ranges.join(actual.withColumnRenamed("month_forecast", "expected"), ["store", "date"]).collect()
+    assert len(pairs) == actual.count() == ranges.count()
+    assert all(r.month_forecast == r.expected and (r.low is None) == (r.month_forecast is None) for r in pairs)
+    known = [r for r in pairs if r.low is not None]
+    held = sum(r.low <= r.month_total <= r.high for r in known) / len(known)
+    assert len(known) > 900 and 0.75 <= held <= 0.85
+    assert sum(r.high - r.low for r in known) <= 0.6 * sum(r.month_total for r in known)
+
+
+def test_later_orders_leave_forecast_ranges_alone(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    daily = fc.daily_store_sales(current_orders(t.store_orders), t.order_lines, t.stores).where("store is not null").cache()
+    end = F.lit("2018-03-15").cast("date")
+    whole = fc.forecast_ranges(daily, t.holidays, "2018-01-01").where(F.col("date") <= end)
+    then = fc.forecast_ranges(daily.where(F.col("date") <= end), t.holidays, "2018-01-01")
+    assert sorted(then.collect()) == sorted(whole.collect())

@@ -3,7 +3,8 @@
 The first pass classifies each text block by its length, its share of link text
 and its share of stop words: long running text is good, link lists and long
 text without stop words are bad, short blocks stay undecided.  The second pass
-gives undecided blocks the label of the nearest decided neighbours.
+gives undecided blocks the label of the nearest decided neighbours.  On a page
+in a language whose stop words aren't listed, length and links decide alone.
 
 Page structure comes first: text in menus, headers, footers, sidebars, forms,
 adverts, notices and comments never counts, and where a page marks its article,
@@ -25,7 +26,7 @@ from shopfloor.llm.common import map_batches, whole_text
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|object|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -45,12 +46,16 @@ BOILERPLATE_NAMES = set(
     "recommended comment comments disqus respond reply replies toolbar pagination pager complementary contentinfo "
     "dialog alert".split())
 ARTICLE_NAMES = {"articlebody", "article", "main"}
-# Frequent words of English, German, French and Spanish.
+# Frequent words of English, German, French, Spanish, Italian, Portuguese, Dutch and Russian.
 STOP_WORDS = set(
     "the of and to in a is that it for on with as are was be by this from or an at not have "
     "der die das und in zu den von mit ist des dem ein eine für auf sich im nicht auch als es an "
     "le la les de des du et en un une est que qui dans pour sur par au pas plus avec ce il "
-    "el los las y una por con para del se no al lo su como más".split())
+    "el los las y una por con para del se no al lo su como más "
+    "di che è e il i della per non sono nel più anche gli dei alla "
+    "o os as do da em um uma não com ao dos mais foi na "
+    "het een van op te dat zijn niet voor met aan er ook "
+    "и в не на что с по как это из к у за от для но он".split())
 
 LONG, MEDIUM = 70, 30             # characters
 LINKED = 0.5                      # share of link text from which a block is bad
@@ -170,18 +175,37 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def classify(block: Block) -> str:
-    """First pass: the block's own label."""
+def stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def knows_language(blocks: list[Block]) -> bool:
+    """Whether the list above has the stop words of the page's running text.
+
+    If not, their share says nothing about a block.
+    """
+    running = [b.text for b in blocks if len(b.text) >= MEDIUM and b.linked <= LINKED * len(b.text)]
+    return not running or stop_share(" ".join(running)) >= STOP_LOW
+
+
+def linked_lists(blocks: list[Block]) -> list[bool]:
+    """Which blocks are mostly links and next to another such block; a title that is a link stands alone."""
+    dense = [False, *(b.linked > LINKED * len(b.text) for b in blocks), False]
+    return [here and (left or right) for left, here, right in zip(dense, dense[1:], dense[2:])]
+
+
+def classify(block: Block, known: bool = True, listed: bool = False) -> str:
+    """First pass: the block's own label, from its length, links and, in a ``known`` language, stop words."""
     if block.excluded:
         return BAD
     if not block.in_article and "\N{COPYRIGHT SIGN}" in block.text:
         return BAD
     if block.linked > LINKED * len(block.text):
-        return SHORT if block.in_article else BAD
+        return SHORT if block.in_article and not listed else BAD
     if len(block.text) < MEDIUM:
         return SHORT
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    stops = stop_share(block.text) if known else 1.0
     if stops >= STOP_HIGH:
         return GOOD if len(block.text) >= LONG else NEAR_GOOD
     if stops >= STOP_LOW:
@@ -192,8 +216,9 @@ def classify(block: Block) -> str:
 def settle(labels: list[str], alone: bool = False) -> list[bool]:
     """Second pass: undecided blocks follow the nearest decided ones on either side.
 
-    Near-good blocks need one good neighbour, short ones need both, or the only
-    one there is; ``alone`` decides on short ones where nothing is decided.
+    Near-good blocks need one good neighbour, if the page has good blocks at all;
+    short ones need both, or the only one there is, and ``alone`` decides on them
+    where nothing is decided.
     """
     before, after, last = [], [], None
     for label in labels:
@@ -206,7 +231,7 @@ def settle(labels: list[str], alone: bool = False) -> list[bool]:
     keep = []
     for label, left, right in zip(labels, before, reversed(after)):
         sides = [s == GOOD for s in (left, right) if s]
-        keep.append(label == GOOD or (label == NEAR_GOOD and (any(sides) or not sides))
+        keep.append(label == GOOD or (label == NEAR_GOOD and (any(sides) or GOOD not in labels))
                     or (label == SHORT and (all(sides) if sides else alone)))
     return keep
 
@@ -216,7 +241,9 @@ def main_text(page: str) -> str:
     blocks = split_blocks(page)
     article = [b for b in blocks if b.in_article and not b.excluded]
     chosen = article or [b for b in blocks if not b.excluded]
-    keep = settle([classify(b) for b in chosen], alone=bool(article))
+    known = knows_language(chosen)
+    labels = [classify(b, known, listed) for b, listed in zip(chosen, linked_lists(chosen))]
+    keep = settle(labels, alone=bool(article))
     return "\n".join(b.text for b, kept in zip(chosen, keep) if kept)
 
 

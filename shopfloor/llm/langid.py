@@ -12,7 +12,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.common import bounded_sample, map_batches, whole_text
@@ -20,8 +20,8 @@ from shopfloor.llm.common import bounded_sample, map_batches, whole_text
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4            # characters of the longest n-gram; a blank marks either end of a word
 TRAINING_ROWS = 20_000  # labelled documents to learn from
-MODEL_WORDS = 200_000  # most frequent (language, word) pairs kept; others count as unseen
-MODEL_GRAMS = 50_000   # most frequent (language, n-gram) pairs kept
+MODEL_WORDS = 200_000  # words kept, as many of each language; others count as unseen
+MODEL_GRAMS = 50_000   # n-grams kept, likewise
 REMEMBERED = 100_000   # unseen words whose scores a task keeps
 
 
@@ -49,6 +49,12 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
+def _most_frequent(counts: DataFrame, key: str, each: int) -> list:
+    """Each language's ``each`` most frequent keys, so that a rare language keeps its own."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    return counts.withColumn("place", place).where(F.col("place") <= each).select("lang", key, "n").collect()
+
+
 def _log_frequencies(rows: list, languages: list[str], totals: dict[str, int],
                      kinds: int) -> tuple[dict[str, int], np.ndarray]:
     """Rows and table of log frequencies, each of the ``kinds`` keys of all languages counted half a time more.
@@ -82,8 +88,8 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     gram_total = {r[0]: r[1] for r in grams.groupBy("lang").agg(F.sum("n")).collect()}
     languages = sorted(word_total)
     n_words, n_grams = (t.select(c).distinct().count() for t, c in ((words, "word"), (grams, "gram")))
-    top_words = words.orderBy(F.desc("n"), "lang", "word").limit(MODEL_WORDS).collect()
-    top_grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).collect()
+    top_words = _most_frequent(words, "word", MODEL_WORDS // max(1, len(languages)))
+    top_grams = _most_frequent(grams, "gram", MODEL_GRAMS // max(1, len(languages)))
     words.unpersist()
     grams.unpersist()
     return LanguageModel(languages, *_log_frequencies(top_words, languages, word_total, n_words),
@@ -129,7 +135,7 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame
 
     ``und`` with score 0 where the text is missing or has no letter, or nothing
     was learned.  The score is the share of the best language in the likelihood
-    of the whole text.
+    of the whole text.  Repeated rows come out repeated; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kinds = dict(docs.dtypes)
@@ -138,9 +144,9 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame
         rows, languages = _Rows(shared.value), shared.value.languages
 
         def identify(text: str) -> tuple[str, float]:
-            words = WORD.findall(text.lower())
-            if not words or not languages:
+            if not languages or not any(map(str.isalpha, text)):  # a numeral such as one half is no letter
                 return "und", 0.0
+            words = WORD.findall(text.lower())
             at = [rows[w] for w in words]
             total = rows.table[at].sum(axis=0, dtype=float)
             rows.forget()

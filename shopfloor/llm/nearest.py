@@ -14,27 +14,30 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import map_batches
+from shopfloor.llm.common import finite_vector, map_batches
 from shopfloor.sources.sinks import materialize
 
 PIVOTS = 32
 BLOCK = 2048       # vectors in one block, on either side
+TOGETHER = 16      # blocks of a cell that share a key
 SCALE = 1024
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``v``: components times 1024, rounded down.
+    """``vec_id``, ``row`` and ``v``: components times 1024, rounded down; ``row`` tells repeated ids apart.
 
-    Vectors that are missing, empty or hold a missing or non-finite component are left out.
+    Vectors that are missing, empty or hold a missing or non-finite component are
+    left out.  Shorter ones are filled up with zeros, which add nothing to a product.
     """
     x = F.col("embedding")
-    usable = x.isNotNull() & (F.size(x) > 0) & F.forall(
-        x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    return vectors.where(usable & F.col("vec_id").isNotNull()).select(
+    usable = vectors.where(finite_vector() & (F.size(x) > 0) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint"), F.transform(x, lambda c: F.floor(c.cast("double") * SCALE)).alias("v"))
+    width = usable.agg(F.max(F.size("v"))).first()[0] or 0
+    return usable.select("vec_id", F.monotonically_increasing_id().alias("row"), F.concat(
+        "v", F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size("v"))).alias("v"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -49,15 +52,15 @@ def _in_cells(vectors: DataFrame, pivots: np.ndarray, is_query: Column) -> DataF
         p = shared.value.astype(float)
 
         def run(batch):
-            x = _matrix(batch.column(1)).astype(float)
+            x = _matrix(batch.column(2)).astype(float)
             away = np.maximum((x * x).sum(1)[:, None] - 2 * x @ p.T + (p * p).sum(1), 0)
             cell = away.argmin(axis=1)
             far = np.sqrt(((x - p[cell]) ** 2).sum(axis=1))
             return [*batch.columns, cell, far]
         return run
 
-    return map_batches(vectors.select("vec_id", "v", is_query.alias("query")),
-                       "vec_id bigint, v array<bigint>, query boolean, cell int, far double", make)
+    return map_batches(vectors.select("vec_id", "row", "v", is_query.alias("query")),
+                       "vec_id bigint, row bigint, v array<bigint>, query boolean, cell int, far double", make)
 
 
 def needed_cells(pivots: np.ndarray, queries: dict, data: dict, k: int) -> list[tuple[int, int]]:
@@ -88,65 +91,69 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _solve(k: int):
     """Top ``k`` of a data block for each query of a query block."""
     def run(batch):
-        out = [[], [], []]
+        out = [[], [], [], []]
         for i in range(batch.num_rows):
-            qid, q, did, d = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in range(4))
-            q, d = q.reshape(len(qid), -1), d.reshape(len(did), -1)
+            q_ids, q_rows, q, d_ids, d_rows, d = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in range(6))
+            q, d = q.reshape(len(q_ids), -1), d.reshape(len(d_ids), -1)
             # Sums of whole numbers this small are exact in floating point.
             exact = np.abs(q).max() * float(np.abs(d).max()) * q.shape[1] < 2 ** 53
             scores = (q.astype(float) @ d.T.astype(float)).astype(np.int64) if exact else q @ d.T
-            floor = -np.partition(-scores, min(k, len(did) - 1), axis=1)[:, min(k, len(did) - 1)]
-            for j, me in enumerate(qid):
-                near = np.flatnonzero((scores[j] >= floor[j]) & (did != me))
-                ids, best = _best(did[near], scores[j][near], k)
-                out[0] += [int(me)] * len(ids)
-                out[1] += ids.tolist()
-                out[2] += best.tolist()
+            floor = -np.partition(-scores, min(k, len(d_ids) - 1), axis=1)[:, min(k, len(d_ids) - 1)]
+            for j, me in enumerate(q_rows):
+                near = np.flatnonzero((scores[j] >= floor[j]) & (d_rows != me))
+                ids, best = _best(d_ids[near], scores[j][near], k)
+                out[0] += [int(q_ids[j])] * len(ids)
+                out[1] += [int(me)] * len(ids)
+                out[2] += ids.tolist()
+                out[3] += best.tolist()
         return out
 
     return lambda: run
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Rows of each cell in blocks of about ``BLOCK``: ids and vectors as bytes."""
+    """Rows of each cell in blocks of about ``BLOCK``: ids, row numbers and vectors as bytes."""
     counts = rows.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK).alias("parts"))
     dealt = rows.join(F.broadcast(counts), "cell").select(  # a row per cell
-        "cell", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"), "vec_id", "v")
-    names = ["cell", f"{name}_part", f"{name}_ids", f"{name}_vectors"]
+        "cell", F.pmod(F.xxhash64("row"), F.col("parts")).alias("part"), "vec_id", "row", "v")
+    names = ["cell", f"{name}_part", f"{name}_ids", f"{name}_rows", f"{name}_vectors"]
 
     def pack(table: pa.Table) -> pa.Table:
-        ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("v").combine_chunks())
-        return pa.table([table.column("cell")[:1], table.column("part")[:1], pa.array([ids.tobytes()]),
-                         pa.array([np.ascontiguousarray(vectors).tobytes()])], names=names)
+        ids, numbers = (table.column(c).to_numpy() for c in ("vec_id", "row"))
+        vectors = np.ascontiguousarray(_matrix(table.column("v").combine_chunks()))
+        return pa.table([table.column("cell")[:1], table.column("part")[:1],
+                         *[pa.array([x.tobytes()]) for x in (ids, numbers, vectors)]], names=names)
 
     return dealt.groupBy("cell", "part").applyInArrow(
-        pack, ", ".join(f"{n} {kind}" for n, kind in zip(names, ("int", "bigint", "binary", "binary"))))
+        pack, ", ".join(f"{n} {kind}" for n, kind in zip(names, ("int", "bigint", "binary", "binary", "binary"))))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """Each query's ``k`` best others: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    All if there are fewer; ties go to the smaller ``vec_id``.  Vectors must
-    have one length.  Repeated ids count as the same vector and are taken once.
+    All if there are fewer; ties go to the smaller ``vec_id``.  Every row but the
+    query's own is a candidate, so repeated rows find each other, and a repeated
+    query has as many results as rows.  Extra columns are ignored.
     """
     spark = vectors.sparkSession
-    whole = materialize(whole_vectors(vectors).dropDuplicates(["vec_id"]))
+    whole = materialize(whole_vectors(vectors))
     sample = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([r["v"] for r in sample])
     if not len(pivots):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     rows = materialize(_in_cells(whole, pivots, is_query))
     summary = rows.groupBy("cell").agg(F.count("*"), F.max("far"), F.max(F.when(F.col("query"), F.col("far")))).collect()
-    pairs = needed_cells(pivots, {r[0]: r[3] for r in summary if r[3] is not None},
-                         {r[0]: (r[1], r[2]) for r in summary}, k)
+    data = {r[0]: (r[1], r[2]) for r in summary}
+    # A large cell's blocks are spread over several keys, and the queries copied to each.
+    pairs = [(q, c, spread) for q, c in needed_cells(pivots, {r[0]: r[3] for r in summary if r[3] is not None}, data, k)
+             for spread in range(-(-data[c][0] // (BLOCK * TOGETHER)))]
     if not pairs:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    meet = F.broadcast(spark.createDataFrame(pairs, "query_cell int, cell int"))  # at most PIVOTS * PIVOTS rows
+    meet = spark.createDataFrame(pairs, "query_cell int, cell int, spread bigint")
     queries = _blocks(rows.where("query"), "q").withColumnRenamed("cell", "query_cell").join(meet, "query_cell")
-    met = queries.join(_blocks(rows, "d"), "cell").select("q_ids", "q_vectors", "d_ids", "d_vectors")
-    found = map_batches(met, "query_id bigint, vec_id bigint, score bigint", _solve(k))
-    order = F.struct((-F.col("score")).alias("s"), F.col("vec_id").alias("i"))
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("at", "hit")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.i").alias("vec_id"),
-        (-F.col("hit.s")).alias("score"))
+    blocks = _blocks(rows, "d").withColumn("spread", F.floor(F.col("d_part") / TOGETHER))
+    met = queries.join(blocks, ["cell", "spread"]).select("q_ids", "q_rows", "q_vectors", "d_ids", "d_rows", "d_vectors")
+    found = map_batches(met, "query_id bigint, query_row bigint, vec_id bigint, score bigint", _solve(k))
+    # Each task drops all but its k best of a query before they are sent on.
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,8 +5,8 @@ shape, the words beside it and what the text as a whole looks like, and the
 best tag sequence is found by Viterbi.  It is trained on a bounded sample of
 documents whose tags come from the patterns, with the neighbours hidden from it
 half of the time, so that it also learns secrets by their looks.  As the patterns
-know few forms, each of these documents also gives a line with an invented
-assignment, of a random value or of something harmless.
+know few forms, each of these documents also gives two lines with an invented
+assignment, one of a random value and one of something harmless.
 
 The chain is decoded around every token that holds a digit, is long or holds a
 telling word such as ``pwd``, ``key`` or ``bearer``.  Between them are only short
@@ -40,11 +40,17 @@ TELLING = r"(?i:pass|pwd|secret|token|key|auth|credential|bearer|private)"
 # Tokens worth decoding around: with a digit, of 16 or more characters, or with a telling word.
 UNUSUAL = re.compile(r"(?<![A-Za-z0-9+/_.=~-])(?:[A-Za-z+/_.=~-]*+[0-9]|[A-Za-z+/_.=~-]{16}"
                      rf"|[A-Za-z+/_.=~-]*?{TELLING})[A-Za-z0-9+/_.=~-]*")
+CAUTION = 1.0           # how much likelier a secret has to be, as a logarithm; masking plain text does harm
 REACH = 4               # tokens decoded on either side of an unusual one
 OUTSIDE, BEGIN, INSIDE = range(3)
+CONTEXT = 80            # characters searched for the tokens before an unusual one
 TRAINING_ROWS = 10_000  # documents to learn from
+TRAINING_WINDOWS = 40   # windows of one of these documents, at most
+BORROWED = 2_000        # characters of it whose words invented lines borrow
 
 WORDS = re.compile(TELLING)
+# Names in code: words joined by separators or capitals, perhaps with a number at the end.
+NAME = re.compile(r"[+/_.=~-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[a-zA-Z])(?:[+/_.=~-]+|(?=[A-Z])|(?=[0-9]|\Z)))+[0-9]*[+/_.=~-]*")
 SHAPES = (
     lambda t: len(t) == 1 and not t.isalnum(),
     lambda t: t in ":=",
@@ -56,10 +62,13 @@ SHAPES = (
     lambda t: t.isalpha(),
     lambda t: len(t) >= 16 and _mixed(t) >= 4,
     lambda t: len(t) >= 16 and _mixed(t) >= 8,
-    lambda t: any(c.isdigit() for c in t) and any(c.isupper() for c in t) and any(c.islower() for c in t),
+    lambda t: any(c.isdigit() for c in t) and any(c.isupper() for c in t) and any(c.islower() for c in t)
+    and not NAME.fullmatch(t),
     lambda t: any(c.isdigit() for c in t) and any(c.isalpha() for c in t),
-    lambda t: _case_changes(t) >= 4 and _case_changes(t) * 4 >= len(t),
+    lambda t: _case_changes(t) >= 4 and _case_changes(t) * 4 >= len(t) and not NAME.fullmatch(t),
     lambda t: "=" in t[1:-1],
+    lambda t: bool(NAME.fullmatch(t)),
+    lambda t: _mixed(t) >= 2,
     lambda t: t.count(".") >= 2 or t.replace(".", "").replace("-", "").isdigit(),
 )
 
@@ -131,7 +140,7 @@ def _windows(text: str, marks: list[int]) -> list[list[re.Match]]:
     for mark in marks:
         if windows and mark < windows[-1][-1].end():
             continue
-        before = list(TOKEN.finditer(text, text.rfind("\n", max(0, mark - 80), mark) + 1 or max(0, mark - 80), mark))
+        before = list(TOKEN.finditer(text, text.rfind("\n", max(0, mark - CONTEXT), mark) + 1 or max(0, mark - CONTEXT), mark))
         after = []
         left = REACH
         for token in TOKEN.finditer(text, mark):
@@ -150,6 +159,7 @@ def learned_spans(text: str, model: TagModel) -> list[tuple[int, int]]:
     found, code = [], bool(marks) and is_code(text)
     for window in _windows(text, marks):
         scores = features([t[0] for t in window], code) @ model.emission
+        scores[:, BEGIN] -= CAUTION
         start = None
         for token, tag in zip(window, viterbi(scores, model.transition)):
             if tag == BEGIN or (tag == INSIDE and start is None):
@@ -164,22 +174,35 @@ def learned_spans(text: str, model: TagModel) -> list[tuple[int, int]]:
             found.append((start, end))
     return found
 
+NAMED = ("pwd", "key", "client_key", "auth", "bearer", "Bearer", "passphrase", "privateKey", "credential")
 
-def _invented(text: str) -> tuple[str, list[tuple[int, int]]]:
-    """A line with an assignment among words of ``text``, and where a secret is in it, if it is one."""
-    draw = random.Random(zlib.crc32(text.encode()))
-    words = re.findall(r"[^\W\d_]+", text[:2_000]) or ["none"]
-    some = lambda n: draw.choices(words, k=n)
+
+def _harmless(draw: random.Random, words: list[str]) -> str:
+    """A value as settings and code have them: a word, a name, a number, an address, a date or a call."""
+    first, *rest = draw.choices(words, k=draw.randint(2, 4))
+    if draw.random() < 0.3:  # code that handles secrets names them all the time
+        rest[0] = draw.choice(NAMED)
     number = str(draw.randint(0, 10 ** draw.randint(1, 10)))
-    secret = draw.random() < 0.5
+    return draw.choice((
+        first, first + ".", first + ",", draw.choice(("true", "True", "false", "None", "null", "0", "1")), number,
+        first.lower() + "".join(w.capitalize() for w in rest), "".join(w.capitalize() for w in [first, *rest]),
+        "_".join([first, *rest]), "_".join([first, *rest]).upper(), "-".join([first, *rest]), ".".join([first, *rest]),
+        first + number[:4], ".".join([first, *rest, number]), "https://" + "/".join([first, *rest]) + number[:1],
+        f"20{number[:2]}-0{number[:1]}-11", first.lower() + rest[0].capitalize() + "(" + first + ")",
+        f"{first}=={rest[0]}", f"{first}.{number[:2]}"))
+
+
+def _invented(text: str, secret: bool) -> tuple[str, list[tuple[int, int]]]:
+    """A line with an assignment among words of ``text``, and where the secret is in it, if one was asked for."""
+    draw = random.Random(2 * zlib.crc32(text.encode()) + secret)
+    words = re.findall(r"[^\W\d_]+", text[:BORROWED]) or ["none"]
+    some = lambda n: draw.choices(words, k=n)
     if secret:
         letters = draw.choice((string.ascii_letters, string.ascii_letters + string.digits, string.ascii_lowercase + string.digits))
         value = "".join(draw.choices(letters, k=draw.randint(9, 32)))
     else:
-        value = draw.choice((some(1)[0], some(1)[0], number, "".join(w.capitalize() for w in some(3)), "_".join(some(3)),
-                             ".".join([*some(2), number]), some(1)[0] + number[:2], "https://" + "/".join(some(3)) + number[:1],
-                             f"20{number[:2]}-0{number[:1]}-11"))
-    name = draw.choice(("pwd", "key", "client_key", "auth", "bearer", "Bearer", "passphrase", "privateKey", "credential"))
+        value = _harmless(draw, words)
+    name = draw.choice(NAMED)
     head = " ".join([*some(3), name]) + draw.choice((": ", ":", " = ", "=", " ", '": "', "='"))
     return " ".join([head + value + draw.choice(("", "", '"', ";", ",")), *some(4)]), [(len(head), len(head + value))] * secret
 
@@ -190,9 +213,9 @@ def _examples(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     values += [m.span() for pattern in (ACCESS, HEX) for m in pattern.finditer(text)]
     marks = sorted({a for a, _ in values} | {m.start() for m in UNUSUAL.finditer(text)} | {len(text) // 2})
     out, code = [], is_code(text)
-    line, invented = _invented(text)
-    windows = [(w, values, (i + len(text)) % 2) for i, w in enumerate(w for w in _windows(text, marks)[:40] if w)]
-    windows += [(w, invented, False) for w in _windows(line, [m.start() for m in UNUSUAL.finditer(line)])]
+    windows = [(w, values, (i + len(text)) % 2) for i, w in enumerate(w for w in _windows(text, marks)[:TRAINING_WINDOWS] if w)]
+    for line, invented in (_invented(text, secret) for secret in (True, False)):
+        windows += [(w, invented, False) for w in _windows(line, [m.start() for m in UNUSUAL.finditer(line)])]
     for window, spans, hide in windows:
         tags, last = [], None
         for token in window:
@@ -240,7 +263,7 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], steps: int = 100, rate: f
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS, windows: int = 4_000) -> TagModel | None:
-    """Train on at most about ``rows`` documents and ``windows`` windows, half with secrets; ``None`` without any secret."""
+    """Train on at most about ``rows`` documents and ``windows`` windows, a third with secrets; ``None`` without any secret."""
     def make():
         def run(batch):
             found = [e for t in batch.column(0) for e in _examples(t.as_py())]
@@ -250,13 +273,13 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, windows: int = 4_000) -> T
 
     seen = map_batches(bounded_sample(docs, "doc_id", rows).select(whole_text()),
                        "x binary, y array<int>, secret boolean", make).persist()
-    halves = [seen.where(F.col("secret") == has).orderBy(F.xxhash64("x", "y")).limit(windows // 2).collect()
-              for has in (True, False)]
+    with_secret = windows // 3
+    kept = [seen.where(F.col("secret") == has).orderBy(F.xxhash64("x", "y")).limit(most).collect()
+            for has, most in ((True, with_secret), (False, windows - with_secret))]
     seen.unpersist()
-    if not halves[0]:
+    if not kept[0]:
         return None
-    kept = halves[0] + halves[1]
-    return fit([(np.frombuffer(r[0], np.float32).reshape(len(r[1]), -1).astype(float), np.array(r[1])) for r in kept])
+    return fit([(np.frombuffer(r[0], np.float32).reshape(len(r[1]), -1).astype(float), np.array(r[1])) for r in kept[0] + kept[1]])
 
 
 def find_secrets(text: str, model: TagModel | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:

@@ -212,5 +212,6 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     repeated = ranked.where("stays and copies > 1")
     if repeated.isEmpty():
         return kept
-    again = only(docs, repeated).withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"])
-    return kept.union(again.drop("_key"))
+    key = "_".join(["key", *docs.columns])  # no column of the table has this name
+    again = only(docs, repeated).withColumn(key, text_key()).dropDuplicates(["doc_id", key])
+    return kept.union(again.drop(key))

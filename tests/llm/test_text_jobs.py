@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm import (
     decontaminate, extract, langid, lm, nearest, packing, secrets, sharding, simhash, toxicity,
 )
+from shopfloor.llm.common import bounded_sample, sample_limit
 from shopfloor.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, fp string, row string"
@@ -56,6 +58,7 @@ def test_fingerprint_groups_equal_brute_force(docs, none):
     for r in got:
         ids = [o.doc_id for o in got if o.fp in group[r.fp] and o.doc_id is not None]
         assert r.component_id == min(ids, default=None)
+    assert simhash.one_per_group(docs.withColumn("_key", F.lit("clash"))).count() == len({id(g) for g in group.values()})
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns
     assert kept.count() == len({id(g) for g in group.values()})
@@ -127,6 +130,29 @@ def test_a_rare_language_does_not_take_texts_of_a_frequent_one(spark):
     assert got == dict.fromkeys(range(50), "aa") | {50: "bb"}
 
 
+def test_a_rare_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(langid, "MODEL_WORDS", 400)
+    draw = np.random.default_rng(4)
+    words = {lang: ["".join(draw.choice(list("abcdefghijklmnop"), 7)) for _ in range(150)] for lang in ("aa", "bb")}
+    rows = [(i, lang, " ".join(draw.choice(words[lang], 60))) for i, lang in enumerate(["aa"] * 300 + ["bb"] * 6)]
+    model = langid.train(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"))
+    assert set(words["bb"]) & set(model.words) == {w for r in rows[300:] for w in r[2].split()}
+
+
+def test_numerals_are_no_letters(docs, spark):
+    model = langid.train(docs)
+    odd = spark.createDataFrame([(1, "½ ² ³"), (2, "_ 12 ..."), (3, "½ river")], "doc_id bigint, text string")
+    assert [r.lang_pred for r in langid.predict(odd, model, ["doc_id"]).orderBy("doc_id").collect()] == ["und", "und", "aa"]
+
+
+def test_samples_of_any_table_have_rows(docs):
+    for rows in (1, 10, 10 ** 6, 10 ** 11, 10 ** 15):
+        share = sample_limit(rows, 1000) / 2 ** 62
+        assert abs(share * rows - min(rows, 1000)) < 1
+    assert bounded_sample(docs, "doc_id", 1000).count() == docs.count()
+    assert 0 < bounded_sample(docs, "doc_id", 20).count() < 40
+
+
 def test_clause_grammar_weighs_context():
     cues = {"fool": 4.0, "grum*": 3.0}
     weigh = lambda text: toxicity.clause_weight(text.split(), cues)
@@ -180,6 +206,16 @@ def test_secrets_of_other_forms_are_found(spark):
         assert secrets.mask_text(clean, model) == clean
 
 
+def test_code_and_settings_keep_their_values(spark, data_root):
+    # Made-up lines that name keys and tokens without giving any away, and made-up credentials.
+    model = secrets.train(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    lines = (Path(__file__).parent / "harmless_lines.txt").read_text().splitlines()
+    assert len(lines) == 50 and [line for line in lines if secrets.mask_text(line, model) != line] == []
+    for line in ("pwd: {}", "Authorization: Bearer {}", "the private key is {}", "passphrase = '{}'", "credential {}"):
+        for value in ("Tr0ub4dor3x", "x8Kd02mVq71LpZ", "zqxwvutrplkmnbd83"):
+            assert secrets.mask_text(line.format(value), model) == line.format("[secret]")
+
+
 def test_packing_places_everything_without_conflict(docs, none):
     got = packing.pack(docs, capacity=100, with_text=True).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
@@ -234,6 +270,15 @@ def test_nearest_equals_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_nearest_with_repeated_ids_and_uneven_lengths(spark):
+    rows = [(10, [1.0, 0.0]), (10, [0.0, 1.0]), (10, [0.0, 1.0]), (3, [1.0]), (4, [0.5, 0.5, 9.0]), (5, None), (None, [1.0])]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "vec_id bigint, embedding array<float>, row int, v string")
+    got = sorted(map(tuple, nearest.nearest(table, F.col("vec_id") == 10, k=3).collect()))
+    best = {1: [(3, 1 << 20), (4, 1 << 19), (10, 0)], 2: [(10, 1 << 20), (4, 1 << 19), (3, 0)]}
+    assert got == sorted((10, rank, *hit) for row in (1, 2, 2) for rank, hit in enumerate(best[row], 1))
+    assert nearest.nearest(table.limit(0), F.col("vec_id") == 10).count() == 0
+
+
 def test_model_probabilities_add_up_and_base_score_is_exact(docs):
     noise = np.array([0.5, 0.3, 0.2])
     near, far, normal = lm.Model(noise).tables()
@@ -254,6 +299,36 @@ def test_article_without_its_surroundings():
     assert extract.main_text("") == ""
 
 
+def test_articles_in_any_language_and_without_an_ended_head():
+    # Made-up news in Italian, Russian, Chinese, Finnish and English.
+    articles = [
+        "La città ha deciso di ampliare la rete ciclabile nel corso del prossimo anno, secondo quanto riferito dal sindaco.",
+        "Город решил расширить сеть велосипедных дорожек в течение следующего года, сообщил мэр на заседании совета.",
+        "市政府决定在明年扩建自行车道网络，市长在会议上表示，这将改善市民的出行条件，并减少城市中心的交通拥堵和空气污染，同时也将为游客提供更好的服务和体验。",
+        "Kaupunki on päättänyt laajentaa pyöräteiden verkostoa ensi vuoden aikana, kertoi pormestari valtuuston kokouksessa.",
+        "The city has decided to extend its network of cycle paths over the course of the next year, as the mayor said."]
+    for text in articles:
+        for start in ("<html><head><title>x</title><meta charset=utf-8><body>", "<head><style>p {}</style></head>", "<head><title>x</title>"):
+            page = f"{start}<div><a href=x>Home</a> <a href=y>All the news of the day</a></div><div><p>{text}</p><p>{text}</p></div>"
+            assert extract.main_text(page) == f"{text}\n{text}"
+
+
+def test_rules_decide_within_an_article():
+    text = "This is the text of the article, and it is long enough to be one of the good blocks of the page."
+    links = "<ul>" + "<li><a href=x>Another of the many articles that you may want to read</a>" * 3 + "</ul>"
+    assert extract.main_text(f"<article><h1><a href=y>Title</a></h1><p>{text}</p>{links}</article>") == f"Title\n{text}"
+
+
+def test_pages_with_nulls_copies_and_other_columns(spark):
+    rows = [(1, "u", "<p>Short.</p>", "x"), (1, "u", "<p>Short.</p>", "x"), (None, None, None, None), (2, "v", "", None),
+            (3, "w", "<article>" + "<p>It is one of the many words of the text.</p>" * 20_000, "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    got = sorted(map(tuple, extract.extract(pages).collect()), key=str)
+    long = "\n".join(["It is one of the many words of the text."] * 20_000)
+    assert got == sorted([(1, "u", "", 0)] * 2 + [(None, None, "", 0), (2, "v", "", 0), (3, "w", long, len(long))], key=str)
+    assert extract.extract(pages.limit(0)).count() == 0
+
+
 def test_article_in_a_wrapper_named_like_boilerplate():
     article = "<article><h1>Title</h1><p>" + "This is the text of the article. " * 5 + "</p></article>"
     want = "Title\n" + ("This is the text of the article. " * 5).strip()

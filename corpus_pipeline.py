@@ -1,20 +1,26 @@
 """The corpus pipeline: raw documents in, packed training sequences out.
 
 Each stage takes the session, the documents its predecessor kept, and the folder
-of the tables, and returns what it keeps.  Stages are written and read again, so
-each can be restarted from the one before.
+of the tables, and returns what it keeps.  Stages are written and read again.  A
+run that is given a folder finds there what an earlier one has finished, and goes
+on from the first stage that is missing.
+
+Missing texts count as empty, repeated rows are kept until near-duplicate removal
+leaves one of them, and further columns are passed on as they are.  An empty table
+gives no sequences.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import decontaminate, langid, packing, secrets, simhash
 from shopfloor.llm.common import read_raw, text_key, without
-from shopfloor.sources.sinks import materialize, shared_dir
+from shopfloor.sources.sinks import materialize, read_current, replace_table, shared_dir
 
 LEAST_CERTAIN = 0.5  # share of the likelihood a document's language needs
 
@@ -57,11 +63,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; the result is the packed sequences."""
-    docs, folder = read_raw(spark, sf_dir, "documents"), f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``; the result is the packed sequences.
+
+    Stages are written to ``folder``, by default a new one in the shared folder.
+    """
+    folder = folder or f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = read_raw(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        try:
+            docs = read_current(spark, path)
+        except AnalysisException:  # not finished yet
+            docs = replace_table(stage(spark, docs, sf_dir), path)
     return docs

@@ -212,7 +212,7 @@ def test_code_and_settings_keep_their_values(spark, data_root):
     lines = (Path(__file__).parent / "harmless_lines.txt").read_text().splitlines()
     assert len(lines) == 50 and [line for line in lines if secrets.mask_text(line, model) != line] == []
     for line in ("pwd: {}", "Authorization: Bearer {}", "the private key is {}", "passphrase = '{}'", "credential {}"):
-        for value in ("Tr0ub4dor3x", "x8Kd02mVq71LpZ", "zqxwvutrplkmnbd83"):
+        for value in ("Tr0ub4dor3x", "x8Kd02mVq71LpZ", "9f8g7h6j5k4l"):
             assert secrets.mask_text(line.format(value), model) == line.format("[secret]")
 
 

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import TEXTS_AT_ONCE, bounded_sample, map_batches, whole_text
+from shopfloor.llm.common import TEXTS_AT_ONCE, bounded_sample, map_batches, sample_limit, whole_text
 
 KINDS = ("assign", "access", "hex")
 KEYWORD = r"(password|passwd|secret|token|api_?key)"
@@ -271,10 +271,13 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS, windows: int = 4_000) -> T
                     [bool(y.any()) for _, y in found]]
         return run
 
-    seen = map_batches(bounded_sample(docs, "doc_id", rows).select(whole_text()),
-                       "x binary, y array<int>, secret boolean", make).persist()
+    # Windows are picked by a hash of what they hold, so that only those picked are sent to the driver.
+    seen = map_batches(bounded_sample(docs, "doc_id", rows).select(whole_text()), "x binary, y array<int>, secret boolean", make) \
+        .withColumn("hash", F.shiftrightunsigned(F.xxhash64("x", "y"), 2)).persist()
+    found = dict(map(tuple, seen.groupBy("secret").agg(F.count_distinct("hash")).collect()))
     with_secret = windows // 3
-    kept = [seen.where(F.col("secret") == has).orderBy(F.xxhash64("x", "y")).limit(most).collect()
+    kept = [seen.where((F.col("secret") == has) & (F.col("hash") < sample_limit(found.get(has, 0), most)))
+            .dropDuplicates(["hash"]).select("x", "y").collect()
             for has, most in ((True, with_secret), (False, windows - with_secret))]
     seen.unpersist()
     if not kept[0]:

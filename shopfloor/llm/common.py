@@ -60,6 +60,10 @@ def map_batches(df: DataFrame, schema: str,
                            for c, f in zip(work(batch.slice(first, rows)), arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)],
                                                  schema=arrow)
+                del columns
+            del batch
+            # Workers are used again, and would keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -118,6 +118,7 @@ def _solve(capacity: int, width: int):
                 batch = batch.slice(end)
         if held:
             yield from solved()
+        pa.default_memory_pool().release_unused()
 
     return run
 

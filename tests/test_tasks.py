@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from decimal import Decimal
 
 import pytest
 
-from shopfloor.operators import tasks
+from shopfloor.operators import repeats, tasks
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import feeds
 
@@ -30,6 +31,17 @@ def _shuffles(df):
     return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), ", plan)]
 
 
+def test_signature_groups_deal_out_many_entries(spark, small_tasks):
+    swipes = [(dt.date(2018, 5, d), time, f"p{p}") for p in range(9) for d in (1, 2, 3) for time in ("8:00", "8:00", "17:00")]
+    entries = repeats.valid_entries(spark.createDataFrame(swipes, SCHEMAS["clock_entries"]))
+    groups = repeats.signature_groups(entries)
+    assert set(_shuffles(groups)) >= {9} and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    got = groups.select("person_id", "date", "position", "time", "day_rank", "group_size", "group_no").collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (f"p{p}", dt.date(2018, 5, d), i, time, d, 3, 1)
+        for p in range(9) for d in (1, 2, 3) for i, time in enumerate(("8:00", "8:00", "17:00"), 1))
+
+
 def test_integrity_stream_deals_out_the_lines_of_a_large_batch(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(feeds, "BROADCAST_KEYS", 5)
     keys = spark.range(30, 50).selectExpr("id k").union(spark.sql("select cast(null as bigint)"))

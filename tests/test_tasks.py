@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopfloor.operators import repeats, tasks
+from shopfloor.operators import orders, repeats, tasks
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import feeds
 
@@ -31,6 +31,12 @@ def _shuffles(df):
     return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), ", plan)]
 
 
+def test_order_totals_deal_out_many_lines(spark, small_tasks):
+    totals = orders.order_totals(_lines(spark))
+    assert _shuffles(totals) == [12]
+    assert sorted(map(tuple, totals.collect())) == [(o, 36, 2) for o in range(40)]
+
+
 def test_signature_groups_deal_out_many_entries(spark, small_tasks):
     swipes = [(dt.date(2018, 5, d), time, f"p{p}") for p in range(9) for d in (1, 2, 3) for time in ("8:00", "8:00", "17:00")]
     entries = repeats.valid_entries(spark.createDataFrame(swipes, SCHEMAS["clock_entries"]))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -54,3 +56,12 @@ def test_integrity_stream_deals_out_the_lines_of_a_large_batch(spark, small_task
     missing = feeds._without_parent(keys, _lines(spark).selectExpr("order_id k"))
     assert set(_shuffles(missing)) == {12}
     assert sorted(r["k"] for r in missing.collect()) == list(range(40, 50))
+
+
+def test_order_totals_stream_keeps_lines_in_its_log_only(spark):
+    source, state = tempfile.mkdtemp(prefix="shopfloor-source-"), tempfile.mkdtemp(prefix="shopfloor-state-")
+    for name, part in (("a", "item_id = 1"), ("b", "item_id = 2 or order_id < 5")):
+        _lines(spark).where(part).coalesce(1).write.parquet(f"{source}/{name}")
+        totals = feeds.order_totals_stream(feeds.read_feed(spark, f"{source}/*", "order_lines"), state)
+    assert sorted(map(tuple, totals.collect())) == [(o, 36, 2) for o in range(40)]
+    assert not os.path.exists(f"{state}/checkpoint/state")

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.tasks import deal_out
+
 DEFAULT_RECIPIENTS = "data-team@example.invalid"
 ALERT_SUBJECT = "Data Inconsistencies Found"
 
@@ -124,11 +126,12 @@ def late_versions_monthly(feed: DataFrame, amounts: DataFrame, late_days: int =
     A version is one ``(order_id, ingested_at)`` (re-delivered copies count once);
     its delay is the days from its ``order_date`` to its arrival.  ``late_amount``
     is the current whole-unit value (from ``amounts``) of the orders with a late
-    version that month: the revenue a report of that month saw revised.  Copies
-    collapse in a partial aggregate before any shuffle.
+    version that month: the revenue a report of that month saw revised.  A small
+    feed's copies collapse in a partial aggregate before any shuffle; a large feed
+    is dealt out by order first.
     """
     versions = (
-        feed.select("order_id", "ingested_at", "order_date")
+        deal_out(feed.select("order_id", "ingested_at", "order_date"), "order_id")
         .dropDuplicates(["order_id", "ingested_at"])
         .withColumn("is_late", F.datediff(F.to_date("ingested_at"), F.col("order_date")) > late_days)
     )

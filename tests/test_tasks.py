@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopfloor.operators import orders, repeats, tasks
+from shopfloor.operators import orders, quality, repeats, tasks
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import feeds
 
@@ -50,6 +50,15 @@ def test_signature_groups_deal_out_many_entries(spark, small_tasks):
         for p in range(9) for d in (1, 2, 3) for i, time in enumerate(("8:00", "8:00", "17:00"), 1))
 
 
+def test_late_versions_deal_out_many_versions(spark, small_tasks):
+    seen = dt.datetime(2018, 5, 2)
+    versions = [(o, dt.date(2018, 5, 1), seen + dt.timedelta(days=d)) for o in range(30) for d in (0, 0, 40)]
+    feed = spark.createDataFrame(versions, "order_id bigint, order_date date, ingested_at timestamp")
+    monthly = quality.late_versions_monthly(feed, orders.order_amounts(_lines(spark)))
+    assert {9, 12} <= set(_shuffles(monthly))
+    assert [tuple(r) for r in monthly.collect()] == [(dt.date(2018, 5, 31), 60, 30, 30, 30 * 36)]
+
+
 def test_integrity_stream_deals_out_the_lines_of_a_large_batch(spark, small_tasks, monkeypatch):
     monkeypatch.setattr(feeds, "BROADCAST_KEYS", 5)
     keys = spark.range(30, 50).selectExpr("id k").union(spark.sql("select cast(null as bigint)"))

@@ -49,9 +49,16 @@ def _look_up(graph: np.ndarray, v: np.ndarray, q: np.ndarray, entry: np.ndarray,
         new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
         new[seen[active[:, None], new]] = -1
         seen[active[:, None], new] = True
-        score = np.matmul(v[new], q[active, :, None])[:, :, 0]
+        score = np.matmul(v.take(new, axis=0), q[active, :, None])[:, :, 0]
         score[new < 0] = -np.inf
-        score, new = np.c_[near[active], score], np.c_[ids[active], new]
+        # Few of them are better than the beam's last vector; only those are sorted in.
+        better = score > near[active, -1:]
+        row, at = np.nonzero(better)
+        place = np.cumsum(better, axis=1)[row, at] - 1
+        entering = np.full((len(active), place.max(initial=-1) + 1), -1)
+        entering_score = np.full(entering.shape, -np.inf, np.float32)
+        entering[row, place], entering_score[row, place] = new[row, at], score[row, at]
+        score, new = np.c_[near[active], entering_score], np.c_[ids[active], entering]
         order = np.argsort(-score, axis=1)[:, :beam]
         near[active], ids[active] = (np.take_along_axis(x, order, 1) for x in (score, new))
         fresh = np.take_along_axis(np.c_[unread[active], np.ones((len(active), new.shape[1] - beam), bool)], order, 1)
@@ -82,13 +89,13 @@ def _varied(v: np.ndarray, ids: np.ndarray, near: np.ndarray) -> np.ndarray:
     """
     order = np.argsort(-near, axis=1)
     ids, near = (np.take_along_axis(x, order, 1) for x in (ids, near))
-    x = v[ids]
+    x = v.take(ids, axis=0)
     between = x @ x.transpose(0, 2, 1)
     behind, again = np.zeros(ids.shape, bool), near == -np.inf
     for c in range(ids.shape[1]):
-        taken = ~(behind[:, c] | again[:, c])[:, None] & (np.arange(ids.shape[1]) > c)
-        behind |= taken & (between[:, c] > near)
-        again |= (ids[:, c:c + 1] == ids) & (np.arange(ids.shape[1]) > c)
+        taken, later = ~(behind[:, c] | again[:, c])[:, None], slice(c + 1, None)
+        behind[:, later] |= taken & (between[:, c, later] > near[:, later])
+        again[:, later] |= ids[:, c:c + 1] == ids[:, later]
     order = np.argsort(behind + 2 * again, axis=1, kind="stable")[:, :DEGREE]
     return np.where(np.take_along_axis(again, order, 1), -1, np.take_along_axis(ids, order, 1))
 

@@ -69,6 +69,21 @@ def test_graph_finds_planted_partners():
     assert (rows == hits).sum() >= 0.99 * len(q)
 
 
+def test_search_keeps_the_best_and_sorts_only_what_enters_the_beam(monkeypatch):
+    draw = np.random.default_rng(3)
+    v = vector_graphs._unit(draw.normal(size=(3000, 24))).astype(np.float32)
+    graph = np.argsort(-(v @ v.T), axis=1)[:, 1:vector_graphs.DEGREE + 1]
+    widths, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda x, **how: widths.append(x.shape[1]) or sort(x, **how))
+    ids, near = vector_graphs._look_up(graph, v, v[:200], np.zeros((200, 1), int), 32)
+    assert np.allclose(near, (v[ids] * v[:200, None]).sum(axis=2), atol=1e-5) and (np.diff(near, axis=1) <= 0).all()
+    assert all(len({*row}) == 32 for row in ids.tolist())
+    assert np.mean(widths) < 32 + 4 * vector_graphs.DEGREE / 2  # a step meets four vectors' neighbours
+
+    few = vector_graphs._look_up(np.array([[1, -1], [0, 2], [1, -1]]), v[:3], v[:1], np.zeros((1, 1), int), 5)
+    assert sorted(few[0][0].tolist()) == [-1, -1, 0, 1, 2] and (few[1][0, 3:] == -np.inf).all()
+
+
 def test_whitening_equals_an_eigen_decomposition(spark):
     draw = np.random.default_rng(1)
     v = np.round(draw.normal(size=(400, 6)) @ draw.normal(size=(6, 6)), 2)

ingest_order_lines: deal large tables out, pass lines by their orders unsorted

Symptom: checking many order lines spilled to disk, as each task held millions of them to drop copies and then sorted them by order.
Evidence: on 30.9 million lines and 13.3 million order rows (local[8], 3 GB, 200 shuffle partitions) the event log shows 4732 MB spilled, in the scan's partial aggregate, the aggregate after it and the sort before the join.
Fix: tables of more than a few tasks are dealt out by row count before copies are dropped, and lines look up their order in a hash table of the task's orders. Small tables keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 577 s, shuffle 5.43 -> 4.95 GB, spill 2.48 -> 0.00 GB, read 1.77 -> 1.92 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 3820 -> 2784 s, shuffle 32.78 -> 30.18 GB, spill 18.50 -> 0.00 GB, read 10.71 -> 11.72 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 730 -> 554 s, shuffle 5.35 -> 4.88 GB, spill 2.59 -> 0.00 GB, read 1.76 -> 1.91 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import is_valid_time, line_amount, time_hour, time_minute
-from shopfloor.operators.orders import VALID_STATUSES, current_orders
+from shopfloor.operators.orders import LINE_KEY, VALID_STATUSES, current_orders
+from shopfloor.operators.tasks import deal_out, task_count
 
 LINE_AMOUNT_TYPE = "decimal(27,4)"
 
@@ -48,10 +49,17 @@ def validate_order_lines(lines: DataFrame, feed: DataFrame) -> tuple[DataFrame,
     A line is bad when ``product_id``, ``list_price`` or ``discount`` is NULL,
     ``quantity`` is not positive, ``discount`` lies outside [0, 1], or its order id
     appears nowhere in the order feed.  Re-delivered copies count once.
+
+    Large tables are dealt out so that no task holds more than its share.  Their
+    lines pass by a hash table of the task's orders instead of being sorted, so an
+    order with very many lines takes no more memory than others.
     """
-    known_orders = feed.select("order_id").distinct().withColumn("_known", F.lit(True))
-    unique = lines.dropDuplicates(["order_id", "item_id"])
-    with_known = unique.join(known_orders, "order_id", "left")
+    unique, known_orders = deal_out(lines, *LINE_KEY).dropDuplicates(LINE_KEY), feed.select("order_id")
+    tasks = max(task_count(lines) or 0, task_count(feed) or 0)
+    if tasks:
+        unique, known_orders = unique.repartition(tasks, "order_id"), known_orders.repartition(tasks, "order_id")
+    known_orders = known_orders.distinct().withColumn("_known", F.lit(True))
+    with_known = unique.join(known_orders.hint("shuffle_hash") if tasks else known_orders, "order_id", "left")
     checks = [
         ("product_missing", F.col("product_id").isNull()),
         ("price_missing", F.col("list_price").isNull()),

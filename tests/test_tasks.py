@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from shopfloor.operators import orders, quality, repeats, tasks
+from shopfloor.sources import ingest
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import feeds
 
@@ -67,6 +68,27 @@ def test_integrity_stream_deals_out_the_lines_of_a_large_batch(spark, small_task
     assert sorted(r["k"] for r in missing.collect()) == list(range(40, 50))
 
 
+def _ingested(spark):
+    """Clean and bad lines: orders 0 to 29 are known, one line has no order and one no product."""
+    price = (Decimal("10.00"), Decimal("0.10"))
+    odd = spark.createDataFrame([(None, 1, 1, 2, *price), (3, 9, None, 2, *price)] * 2, SCHEMAS["order_lines"])
+    feed = spark.range(30).selectExpr("id order_id").union(spark.sql("select cast(null as bigint) from range(2)"))
+    return ingest.validate_order_lines(_lines(spark).union(odd), feed)
+
+
+def test_ingestion_deals_out_many_lines_and_sorts_none(spark, monkeypatch):
+    few = [sorted(map(str, rows.collect())) for rows in _ingested(spark)]
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    monkeypatch.setattr(tasks, "FEW_TASKS", 2)
+    clean, bad = _ingested(spark)
+    assert set(_shuffles(clean)) == {13}
+    assert "Sort" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert [sorted(map(str, rows.collect())) for rows in (clean, bad)] == few
+    assert clean.count() == 60
+    assert sorted((r["order_id"] or -1, r["reason"]) for r in bad.collect()) == [
+        (-1, "unknown_order"), (3, "product_missing"), *[(o, "unknown_order") for o in range(30, 40) for _ in (1, 2)]]
+
+
 def test_order_totals_stream_keeps_lines_in_its_log_only(spark):
     source, state = tempfile.mkdtemp(prefix="shopfloor-source-"), tempfile.mkdtemp(prefix="shopfloor-state-")
     for name, part in (("a", "item_id = 1"), ("b", "item_id = 2 or order_id < 5")):

@@ -19,10 +19,13 @@ from shopfloor.operators.calendar import calendar_for_years, working_day_progres
 from shopfloor.operators.orders import COMPLETED, distinct_lines, with_line_amount
 
 
-def order_line_sums(lines: DataFrame) -> DataFrame:
-    """``(order_id, line_sum)``: exact, unrounded net amount of each order's lines."""
+def order_line_sums(lines: DataFrame, dealt: bool = False) -> DataFrame:
+    """``(order_id, line_sum)``: exact, unrounded net amount of each order's lines.
+
+    ``dealt`` says that a large table of lines is already dealt out by order.
+    """
     return (
-        with_line_amount(distinct_lines(lines))
+        with_line_amount(distinct_lines(lines, dealt))
         .groupBy("order_id").agg(F.sum("line_amount").alias("line_sum"))
     )
 

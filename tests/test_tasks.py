@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopfloor.operators import orders, quality, repeats, tasks
+from shopfloor.operators import forecast, orders, quality, repeats, tasks
 from shopfloor.sources import ingest
 from shopfloor.sources.tables import SCHEMAS
 from shopfloor.streaming import feeds
@@ -89,6 +89,15 @@ def test_ingestion_deals_out_many_lines_and_sorts_none(spark, monkeypatch):
         (-1, "unknown_order"), (3, "product_missing"), *[(o, "unknown_order") for o in range(30, 40) for _ in (1, 2)]]
 
 
+def test_sales_stream_deals_out_the_lines_of_a_large_batch_once(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(feeds, "BROADCAST_KEYS", 5)
+    monkeypatch.setattr(orders, "deal_out", None)  # would count the lines found, by looking them up once more
+    keys = spark.range(10, 30).selectExpr("id order_id").union(spark.sql("select cast(null as bigint) from range(2)"))
+    lines = _lines(spark, 20).union(spark.createDataFrame([(None, 1, 1, 2, Decimal(1), Decimal(0))], SCHEMAS["order_lines"]))
+    sums = forecast.order_line_sums(feeds._looked_up(lines, keys.union(keys), "order_id", deal=True), dealt=True)
+    assert sorted(map(tuple, sums.collect())) == [(o, Decimal("36.0000")) for o in range(10, 20)]
+
+
 def test_order_totals_stream_keeps_lines_in_its_log_only(spark):
     source, state = tempfile.mkdtemp(prefix="shopfloor-source-"), tempfile.mkdtemp(prefix="shopfloor-state-")
     for name, part in (("a", "item_id = 1"), ("b", "item_id = 2 or order_id < 5")):
